@@ -9,12 +9,25 @@ return what they read back.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kinlink.operators import approx as ap
+from kinlink.operators import components as cc
 from kinlink.operators import dedupe as dd
+from kinlink.operators import groups as gr
+from kinlink.operators import history as hs
+from kinlink.operators import phonetic as ph
+from kinlink.operators import quality as qa
+from kinlink.operators import reports as rp
 from kinlink.operators import resolve as rs
 from kinlink.operators import standardize as st
 from kinlink.plans import pipeline as pl
+from kinlink.plans import publish as pb
+from kinlink.session import broadcast_if_small, work_dir
+from kinlink.sources import sinks as sk
 from kinlink.sources import tables as tb
 
 
@@ -104,8 +117,6 @@ def dedupe_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
 def exclude_emails(spark: SparkSession, source_dir: str) -> DataFrame:
     contacts = dedupe_contacts(spark, source_dir)
     exclusions = pl.usable_exclusions(_read(spark, source_dir, "email_exclusions"))
-    from kinlink.session import broadcast_if_small
-
     return contacts.join(
         broadcast_if_small(exclusions), contacts["email_id"] == exclusions["email_address"], "left_anti"
     )
@@ -157,3 +168,216 @@ def resolve_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def restore_missing_values(spark: SparkSession, source_dir: str) -> DataFrame:
     return rs.restore_missing_values(resolve_customers(spark, source_dir))
+
+
+# --- group counts ------------------------------------------------------------------
+
+def address_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gr.address_groups(prepare_locations(spark, source_dir))
+
+
+def name_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gr.name_groups(prepare_names(spark, source_dir))
+
+
+def email_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gr.email_groups(prepare_emails(spark, source_dir))
+
+
+def match_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gr.match_locations(prepare_locations(spark, source_dir))
+
+
+def match_names_exact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gr.match_names_exact(prepare_names(spark, source_dir))
+
+
+def match_emails(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gr.match_emails(prepare_emails(spark, source_dir))
+
+
+# --- phonetic name keys ---------------------------------------------------------------
+
+def phonetic_name_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ph.phonetic_name_keys(prepare_names(spark, source_dir))
+
+
+def phonetic_name_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ph.phonetic_name_groups(phonetic_name_keys(spark, source_dir))
+
+
+def match_names_phonetic(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ph.match_names_phonetic(phonetic_name_keys(spark, source_dir))
+
+
+def phonetic_collision_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ph.phonetic_collision_report(phonetic_name_keys(spark, source_dir))
+
+
+# --- reports over a resolution -------------------------------------------------------
+
+def _published_customers(resolution: pl.Resolution) -> DataFrame:
+    return rs.restore_missing_values(resolution.staged_customers)
+
+
+def records_per_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.records_per_customer(resolve_identities(spark, source_dir))
+
+
+def multi_customer_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.multi_customer_records(resolve_identities(spark, source_dir))
+
+
+def customer_original_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.customer_original_variants(resolve_identities(spark, source_dir))
+
+
+def shared_email_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = pl.resolve(_tables(spark, source_dir))
+    return rp.shared_email_report(_published_customers(r), r.details)
+
+
+def email_only_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = pl.resolve(_tables(spark, source_dir))
+    return rp.email_only_customers(_published_customers(r), r.details)
+
+
+def identity_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.identity_key_collisions(resolve_customers(spark, source_dir))
+
+
+def linked_identity_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = pl.resolve(_tables(spark, source_dir))
+    return cc.linked_identity_components(_published_customers(r))
+
+
+def excluded_email_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.excluded_email_report(dedupe_contacts(spark, source_dir), scan_email_exclusions(spark, source_dir))
+
+
+def exclusion_evasions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.exclusion_evasions(prepare_emails(spark, source_dir), scan_email_exclusions(spark, source_dir))
+
+
+def unmatched_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.unmatched_names(dedupe_accounts(spark, source_dir), prepare_locations(spark, source_dir))
+
+
+def unmatched_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.unmatched_locations(prepare_locations(spark, source_dir), scan_accounts(spark, source_dir))
+
+
+# --- estimates ---------------------------------------------------------------------------
+
+def approx_distinct_identities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ap.approx_distinct_identities(combine_records(spark, source_dir))
+
+
+def approx_records_per_customer_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ap.approx_records_per_customer_quantiles(rp.detail_counts(resolve_identities(spark, source_dir)))
+
+
+def approx_distinct_emails_per_domain(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ap.approx_distinct_emails_per_domain(prepare_emails(spark, source_dir))
+
+
+# --- source quality ----------------------------------------------------------------------
+
+def _source_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {name: _read(spark, source_dir, name) for name in tb.SOURCE_TABLES}
+
+
+def rejected_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.rejected_accounts(_read(spark, source_dir, "accounts"))
+
+
+def rejected_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.rejected_locations(_read(spark, source_dir, "locations"))
+
+
+def rejected_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.rejected_contacts(_read(spark, source_dir, "contacts"), _read(spark, source_dir, "email_exclusions"))
+
+
+def invalid_record_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.invalid_record_keys(_source_tables(spark, source_dir))
+
+
+def source_quality_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.source_quality_by_file(_source_tables(spark, source_dir))
+
+
+def duplicate_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.duplicate_deliveries(_source_tables(spark, source_dir))
+
+
+# --- snapshots ---------------------------------------------------------------------------
+
+# Snapshot dates compared by default: the two quarterly runs before a new one.
+SNAPSHOT_A = "2025-06-30"
+SNAPSHOT_B = "2025-09-30"
+
+
+def latest_customer_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hs.latest_customer_snapshot(_read(spark, source_dir, "customer_history"))
+
+
+def customer_changes_between_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hs.customer_changes_between_runs(_read(spark, source_dir, "customer_history"), SNAPSHOT_A, SNAPSHOT_B)
+
+
+def continue_customer_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hs.continue_customer_ids(distinct_identities(spark, source_dir),
+                                    _read(spark, source_dir, "customer_history"))
+
+
+# --- publication ----------------------------------------------------------------------------
+
+# Parameters of a standard run: job 1, run 1, at midnight UTC on 2024-01-03.
+DEFAULT_RUN = pb.RunParameters(job_id=1, job_run_id=1, run_ts=datetime(2024, 1, 3, tzinfo=timezone.utc))
+# A restart on a date the published master already holds.
+RERUN = pb.RunParameters(job_id=1, job_run_id=2, run_ts=datetime(2025, 9, 30, 3, tzinfo=timezone.utc))
+
+
+def run_identity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    targets = pb.PublishTargets.under(work_dir(spark, "identity-job"))
+    return pb.run_identity_job(_tables(spark, source_dir), targets, DEFAULT_RUN)
+
+
+def publish_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return run_identity_job(spark, source_dir)
+
+
+def publish_match_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    targets = pb.PublishTargets.under(work_dir(spark, "identity-job"))
+    pb.run_identity_job(_tables(spark, source_dir), targets, DEFAULT_RUN)
+    return pb.read_match_details(spark, targets.match_details).where(
+        F.col("record_date") == DEFAULT_RUN.record_date
+    )
+
+
+def write_stage_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    targets = pb.PublishTargets.under(work_dir(spark, "stage"))
+    pb.write_stage_tables(pl.resolve(_tables(spark, source_dir)), targets)
+    return sk.read_table(spark, targets.staged_details, sk.STAGED_DETAILS_SCHEMA)
+
+
+def write_stage_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    folder = f"{work_dir(spark, 'stage-by-day')}/customer_full"
+    return pb.write_stage_by_day(resolve_identities(spark, source_dir), folder, DEFAULT_RUN)
+
+
+def rerun_identity_job_same_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the job for a date the master already holds and return the whole
+    master after the run. The published history is first copied into a new
+    master folder, since the given tables are never written to."""
+    targets = pb.PublishTargets.under(work_dir(spark, "rerun"))
+    history = _read(spark, source_dir, "customer_history").select(*pb.CUSTOMER_MASTER_COLUMNS)
+    sk.replace_partitions(history, targets.customer_master, ["record_date"])
+    pb.run_identity_job(_tables(spark, source_dir), targets, RERUN)
+    return pb.read_customer_master(spark, targets.customer_master)
+
+
+def upsert_customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = pl.resolve(_tables(spark, source_dir))
+    return hs.upsert_customer_master(_published_customers(r), _read(spark, source_dir, "customer_history"))
