@@ -55,6 +55,15 @@ def combine_records(names: DataFrame, emails: DataFrame) -> DataFrame:
     Filename, line number and prefix (``data_source``) come from the name side
     when present; ``std_email_id`` is '' without an email.
     """
+    return combine_records_keyed(names, emails).select(*COMBINED_COLUMNS)
+
+
+RECORD_KEY_COLUMNS = ["rk_prefix", "rk_timestamp", "rk_line_no"]
+
+
+def combine_records_keyed(names: DataFrame, emails: DataFrame) -> DataFrame:
+    """``combine_records`` plus the record key of each row as ``rk_prefix``,
+    ``rk_timestamp`` and ``rk_line_no``, for maintaining records incrementally."""
     n = names.select(*RECORD_KEY, "dl_filename", *_NAME_SIDE)
     m = emails.select(
         *RECORD_KEY,
@@ -80,7 +89,13 @@ def combine_records(names: DataFrame, emails: DataFrame) -> DataFrame:
         line = F.coalesce(F.col("dl_line_no") if has_n else F.lit(None).cast("bigint"),
                           F.col("m_dl_line_no") if has_m else F.lit(None).cast("bigint"))
         source = F.coalesce(n_col("dl_file_prefix"), m_col("m_dl_file_prefix"))
+        key = [
+            source.alias("rk_prefix"),
+            F.coalesce(n_col("dl_file_timestamp"), m_col("m_dl_file_timestamp")).alias("rk_timestamp"),
+            line.alias("rk_line_no"),
+        ]
         return df.select(
+            *key,
             filename.alias("dl_filename"),
             line.alias("dl_line_no"),
             *[n_col(c).alias(c) for c in _NAME_SIDE[:4]],
