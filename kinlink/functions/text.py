@@ -18,9 +18,12 @@ EMAIL_DELETED_CHARS = ",*'\""
 NUMERIC_IGNORED_CHARS = ".,*\"-_!"
 
 # Whitespace that Python's str.strip() removes: tab to carriage return,
-# U+001C-U+001F, U+0085 and the Unicode space separators.
-_WS = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
-_OUTER_WS = rf"^{_WS}+|{_WS}+\z"
+# U+001C-U+001F, U+0085 and the Unicode space separators (categories Zs, Zl, Zp).
+OUTER_WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -33,8 +36,11 @@ def trim_spaces(c: Column | str) -> Column:
 
 
 def strip_whitespace(c: Column | str) -> Column:
-    """Strip all outer whitespace the way Python's ``str.strip()`` does."""
-    return F.regexp_replace(_col(c), _OUTER_WS, "")
+    """Strip all outer whitespace the way Python's ``str.strip()`` does.
+
+    ``btrim`` with an explicit character set inspects only the two ends of the
+    text, unlike a regular expression, which scans all of it."""
+    return F.btrim(_col(c), F.lit(OUTER_WHITESPACE))
 
 
 def clean_text(c: Column | str) -> Column:

@@ -13,12 +13,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinlink.operators.joins import SPREAD_COL
 from kinlink.sources.tables import LINEAGE, NAME_FIELDS, RECORD_KEY
 
 
+def _with_spread(df: DataFrame, cols: Sequence[str]) -> list[str]:
+    """``cols`` plus the record spreading column when ``df`` carries it.
+
+    The spreading column is a function of the grouping keys, so grouping by it
+    as well changes no group, and a table already hash-partitioned by record
+    key and spread needs no further shuffle for these aggregates."""
+    return [*cols, SPREAD_COL] if SPREAD_COL in df.columns and SPREAD_COL not in cols else list(cols)
+
+
 def keep_smallest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys`` (NULLs equal): the row smallest by ``order`` then by
     the remaining columns. Output keeps ``df``'s column order."""
+    keys = _with_spread(df, keys)
     rest = [c for c in df.columns if c not in keys and c not in order]
     survivor = F.min(F.struct(*order, *rest)).alias("_survivor")
     return df.groupBy(*keys).agg(survivor).select(
@@ -35,7 +46,7 @@ def dedupe_locations(df: DataFrame) -> DataFrame:
     """
     cols = [*LINEAGE, "user_id", "orig_addr_lines", "std_addr_lines16", "orig_post_code", "std_post_code"]
     return keep_smallest(
-        df.select(*cols),
+        df.select(*_with_spread(df, cols)),
         [*RECORD_KEY, "std_addr_lines16", "std_post_code"],
         ["dl_filename", "user_id", "orig_addr_lines", "orig_post_code"],
     )
@@ -45,11 +56,11 @@ def dedupe_accounts(df: DataFrame) -> DataFrame:
     """One row per record key and raw name (case variants both survive).
     Survivor: smallest by ``dl_filename`` then ``user_id``."""
     cols = [*LINEAGE, "user_id", *NAME_FIELDS]
-    return keep_smallest(df.select(*cols), [*RECORD_KEY, *NAME_FIELDS], ["dl_filename", "user_id"])
+    return keep_smallest(df.select(*_with_spread(df, cols)), [*RECORD_KEY, *NAME_FIELDS], ["dl_filename", "user_id"])
 
 
 def dedupe_contacts(df: DataFrame) -> DataFrame:
     """One row per record key and normalised email, with the smallest ``dl_filename``."""
-    return df.groupBy(*RECORD_KEY, "email_id").agg(F.min("dl_filename").alias("dl_filename")).select(
-        "dl_filename", "dl_line_no", "dl_file_prefix", "dl_file_timestamp", "email_id"
-    )
+    keys = _with_spread(df, [*RECORD_KEY, "email_id"])
+    out = ["dl_filename", "dl_line_no", "dl_file_prefix", "dl_file_timestamp", "email_id"]
+    return df.groupBy(*keys).agg(F.min("dl_filename").alias("dl_filename")).select(*_with_spread(df, out))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinlink.operators.joins import all_present, any_null, null_safe_condition
+from kinlink.operators.joins import SPREAD_COL, null_safe_condition, spread_key
 from kinlink.sources.tables import RECORD_KEY
 
 # Identity parts as they are named on combined rows, in identity order.
@@ -51,8 +51,8 @@ def combine_records(names: DataFrame, emails: DataFrame) -> DataFrame:
     """Full outer join of name-and-address rows with email rows on the record key.
 
     Each name row pairs with every email row of its record; unpaired rows
-    stand alone. Rows with a NULL key part cannot pair, so they skip the join.
-    Filename, line number and prefix (``data_source``) come from the name side
+    stand alone. Rows with a NULL key part cannot pair; a spreading key keeps
+    them from piling into one task (see ``kinlink.operators.joins``). Filename, line number and prefix (``data_source``) come from the name side
     when present; ``std_email_id`` is '' without an email.
     """
     return combine_records_keyed(names, emails).select(*COMBINED_COLUMNS)
@@ -61,57 +61,44 @@ def combine_records(names: DataFrame, emails: DataFrame) -> DataFrame:
 RECORD_KEY_COLUMNS = ["rk_prefix", "rk_timestamp", "rk_line_no"]
 
 
+def _spread_of(df: DataFrame) -> list[str]:
+    return [SPREAD_COL] if SPREAD_COL in df.columns else []
+
+
 def combine_records_keyed(names: DataFrame, emails: DataFrame) -> DataFrame:
     """``combine_records`` plus the record key of each row as ``rk_prefix``,
     ``rk_timestamp`` and ``rk_line_no``, for maintaining records incrementally."""
-    n = names.select(*RECORD_KEY, "dl_filename", *_NAME_SIDE)
+    n = names.select(*RECORD_KEY, "dl_filename", *_NAME_SIDE, *_spread_of(names))
     m = emails.select(
         *RECORD_KEY,
         F.col("dl_filename").alias("m_dl_filename"),
         "email_id",
         F.concat_ws("@", "std_email_str", "std_email_domain").alias("m_std_email_id"),
+        *_spread_of(emails),
     )
-    n_ok, n_broken = n.where(all_present(RECORD_KEY)), n.where(any_null(RECORD_KEY))
-    m_ok, m_broken = m.where(all_present(RECORD_KEY)), m.where(any_null(RECORD_KEY))
-    left = n_ok.withColumn("_n", F.lit(True))
-    right = m_ok.withColumnsRenamed({k: f"m_{k}" for k in RECORD_KEY}).withColumn("_m", F.lit(True))
-    cond = [left[k] == right[f"m_{k}"] for k in RECORD_KEY]
+    # Inputs already partitioned by record key and spread (see the pipeline)
+    # join without another shuffle; others get a spreading column here.
+    left = n if SPREAD_COL in n.columns else n.withColumn(SPREAD_COL, spread_key(n, RECORD_KEY))
+    right = m if SPREAD_COL in m.columns else m.withColumn(SPREAD_COL, spread_key(m, RECORD_KEY))
+    right = right.withColumnsRenamed({c: f"m_{c}" for c in [*RECORD_KEY, SPREAD_COL]})
+    # Complete keys carry spread 0 on both sides; a broken key carries its row
+    # hash, and its NULL part fails the equality whatever it meets.
+    cond = [left[k] == right[f"m_{k}"] for k in [*RECORD_KEY, SPREAD_COL]]
     joined = left.join(right, cond, "full_outer")
-
-    def project(df: DataFrame, has_n: bool, has_m: bool) -> DataFrame:
-        def n_col(c):
-            return F.col(c) if has_n else F.lit(None).cast("string")
-
-        def m_col(c):
-            return F.col(c) if has_m else F.lit(None).cast("string")
-
-        filename = F.coalesce(n_col("dl_filename"), m_col("m_dl_filename"))
-        line = F.coalesce(F.col("dl_line_no") if has_n else F.lit(None).cast("bigint"),
-                          F.col("m_dl_line_no") if has_m else F.lit(None).cast("bigint"))
-        source = F.coalesce(n_col("dl_file_prefix"), m_col("m_dl_file_prefix"))
-        key = [
-            source.alias("rk_prefix"),
-            F.coalesce(n_col("dl_file_timestamp"), m_col("m_dl_file_timestamp")).alias("rk_timestamp"),
-            line.alias("rk_line_no"),
-        ]
-        return df.select(
-            *key,
-            filename.alias("dl_filename"),
-            line.alias("dl_line_no"),
-            *[n_col(c).alias(c) for c in _NAME_SIDE[:4]],
-            *[n_col(c).alias(c) for c in ["upr_title", "upr_fname", "upr_lname", "upr_mname",
-                                          "orig_addr_lines", "orig_post_code", "std_addr_lines",
-                                          "std_post_code"]],
-            m_col("email_id").alias("email_id"),
-            F.coalesce(m_col("m_std_email_id"), F.lit("")).alias("std_email_id"),
-            source.alias("data_source"),
-        )
-
-    m_broken = m_broken.withColumnsRenamed({k: f"m_{k}" for k in RECORD_KEY})
-    return (
-        project(joined, True, True)
-        .unionByName(project(n_broken, True, False))
-        .unionByName(project(m_broken, False, True))
+    line = F.coalesce(F.col("dl_line_no"), F.col("m_dl_line_no"))
+    source = F.coalesce(F.col("dl_file_prefix"), F.col("m_dl_file_prefix"))
+    return joined.select(
+        source.alias("rk_prefix"),
+        F.coalesce(F.col("dl_file_timestamp"), F.col("m_dl_file_timestamp")).alias("rk_timestamp"),
+        line.alias("rk_line_no"),
+        F.coalesce(F.col("dl_filename"), F.col("m_dl_filename")).alias("dl_filename"),
+        line.alias("dl_line_no"),
+        *_NAME_SIDE[:4],
+        "upr_title", "upr_fname", "upr_lname", "upr_mname",
+        "orig_addr_lines", "orig_post_code", "std_addr_lines", "std_post_code",
+        "email_id",
+        F.coalesce(F.col("m_std_email_id"), F.lit("")).alias("std_email_id"),
+        source.alias("data_source"),
     )
 
 

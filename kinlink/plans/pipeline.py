@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinlink.operators.dedupe import dedupe_accounts, dedupe_contacts, dedupe_locations
+from kinlink.operators.joins import SPREAD_COL, all_present, partition_by_key
 from kinlink.operators.numbering import assign_gap_free_ids
 from kinlink.operators.resolve import (
     CUSTOMER_PARTS,
@@ -56,22 +57,39 @@ def standardized_locations(locations: DataFrame) -> DataFrame:
     return with_standard_postcode(with_assembled_address(scanned)).where(is_valid_postcode())
 
 
-def prepare_locations(locations: DataFrame) -> DataFrame:
-    """Standardised postal addresses, one row per record key, address and postcode."""
-    deduped = dedupe_locations(standardized_locations(locations))
-    return with_standard_address(deduped).select(*PREPARED_LOCATION_COLUMNS)
+def prepare_locations(locations: DataFrame, keep_partitioning: bool = False) -> DataFrame:
+    """Standardised postal addresses, one row per record key, address and postcode.
+
+    Rows are hash-partitioned once by record key (broken keys spread by their
+    address and postcode), and the de-duplication reuses that partitioning.
+    With ``keep_partitioning`` the spreading column stays, so a join on the
+    record key needs no further shuffle."""
+    partitioned = partition_by_key(
+        standardized_locations(locations), RECORD_KEY, spread_from=["std_addr_lines16", "std_post_code"]
+    )
+    prepared = with_standard_address(dedupe_locations(partitioned))
+    cols = [*PREPARED_LOCATION_COLUMNS, SPREAD_COL] if keep_partitioning else PREPARED_LOCATION_COLUMNS
+    return prepared.select(*cols)
 
 
 def prepare_names(accounts: DataFrame, prepared_locations: DataFrame) -> DataFrame:
     """Standardised names, each paired with every prepared address of its own record.
 
     The inner join drops names without a usable address and addresses without a
-    complete name; rows with a NULL key part never pair."""
-    names = with_standard_names(dedupe_accounts(scan_accounts(accounts)))
-    locs = prepared_locations.select(
-        *RECORD_KEY, "std_addr_lines", "std_post_code", "orig_addr_lines", "orig_post_code"
-    )
-    return names.join(locs, RECORD_KEY, "inner").select(*PREPARED_NAME_COLUMNS)
+    complete name; rows with a NULL key part never pair, so they are dropped
+    before the shuffle. Names are partitioned by record key once; when the
+    locations carry the same partitioning, de-duplication and join add no
+    further shuffle."""
+    scanned = scan_accounts(accounts).where(all_present(RECORD_KEY))
+    locs = prepared_locations.where(all_present(RECORD_KEY))
+    if SPREAD_COL in prepared_locations.columns:
+        scanned = partition_by_key(scanned, RECORD_KEY)
+        keys = [*RECORD_KEY, SPREAD_COL]
+    else:
+        keys = list(RECORD_KEY)
+    names = with_standard_names(dedupe_accounts(scanned))
+    locs = locs.select(*keys, "std_addr_lines", "std_post_code", "orig_addr_lines", "orig_post_code")
+    return names.join(locs, keys, "inner").select(*PREPARED_NAME_COLUMNS, *keys[len(RECORD_KEY):])
 
 
 def usable_exclusions(email_exclusions: DataFrame) -> DataFrame:
@@ -83,13 +101,15 @@ def usable_exclusions(email_exclusions: DataFrame) -> DataFrame:
     )
 
 
-def prepare_emails(contacts: DataFrame, email_exclusions: DataFrame) -> DataFrame:
+def prepare_emails(contacts: DataFrame, email_exclusions: DataFrame, keep_partitioning: bool = False) -> DataFrame:
     """Normalised emails per record, suppressed addresses and text without '@'
     removed, both halves cleaned.
 
     The '@' test and the suppression test depend only on the normalised email,
     which is part of the de-duplication key, so both run before the shuffle.
     The suppression list is broadcast only when its size is proven small.
+    Rows are then partitioned once by record key (broken keys spread by their
+    email), which the de-duplication and the later record join reuse.
     """
     normalized = with_normalized_email(
         contacts.where(F.col("email_id").isNotNull() & F.col("email_id").contains("@")).select(
@@ -98,8 +118,10 @@ def prepare_emails(contacts: DataFrame, email_exclusions: DataFrame) -> DataFram
     )
     exclusions = broadcast_if_small(usable_exclusions(email_exclusions))
     kept = normalized.join(exclusions, normalized["email_id"] == exclusions["email_address"], "left_anti")
-    deduped = dedupe_contacts(kept)
-    return with_standard_email(with_split_email(deduped)).select(*PREPARED_EMAIL_COLUMNS)
+    partitioned = partition_by_key(kept, RECORD_KEY, spread_from=["email_id"])
+    prepared = with_standard_email(with_split_email(dedupe_contacts(partitioned)))
+    cols = [*PREPARED_EMAIL_COLUMNS, SPREAD_COL] if keep_partitioning else PREPARED_EMAIL_COLUMNS
+    return prepared.select(*cols)
 
 
 @dataclass(frozen=True)
@@ -121,9 +143,11 @@ class Resolution:
 
 
 def combined_records(tables: SourceTables) -> DataFrame:
-    locations = prepare_locations(tables.locations)
+    """Every reassembled record row. Each source table is shuffled once, by
+    record key; de-duplication and both record joins reuse that partitioning."""
+    locations = prepare_locations(tables.locations.where(all_present(RECORD_KEY)), keep_partitioning=True)
     names = prepare_names(tables.accounts, locations)
-    emails = prepare_emails(tables.contacts, tables.email_exclusions)
+    emails = prepare_emails(tables.contacts, tables.email_exclusions, keep_partitioning=True)
     return combine_records(names, emails)
 
 

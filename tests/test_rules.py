@@ -70,3 +70,8 @@ def test_codex_examples(spark):
 def test_upper_uses_full_unicode_mapping(spark):
     from pyspark.sql import functions as F
     assert _apply(spark, ["straße"], lambda c: clean_text(F.upper(c))) == ["STRASSE"]
+
+
+def test_outer_whitespace_is_pythons_whitespace():
+    from kinlink.functions.text import OUTER_WHITESPACE
+    assert set(OUTER_WHITESPACE) == {chr(c) for c in range(0x110000) if chr(c).isspace()}
