@@ -6,8 +6,11 @@ shared by millions of customers is one node with many edges rather than all
 pairs of its customers. Labels start as the customer's own ID and repeatedly
 take the minimum over the nodes a customer touches: per node the minimum over
 its customers (an aggregate with a map-side partial step), then per customer
-the minimum over its nodes. Labels only decrease, so the loop ends; every pass
-is checkpointed to keep the plan short and survive lost executors.
+the minimum over its nodes. Each pass then lets every customer adopt the
+label of the customer its label names (pointer jumping), which shortens
+chains of labels geometrically. Labels only decrease and always name a
+customer of the same component, so the loop ends with the component minimum;
+every pass is checkpointed to keep the plan short and survive lost executors.
 """
 
 from __future__ import annotations
@@ -39,12 +42,18 @@ def linked_identity_components(customers: DataFrame) -> DataFrame:
     while True:
         node_min = edges.join(labels, "customer_id").groupBy(*node).agg(F.min("label").alias("node_label"))
         offered = edges.join(node_min, node).groupBy("customer_id").agg(F.min("node_label").alias("offer"))
-        updated = labels.join(offered, "customer_id", "left").select(
+        proposed = labels.join(offered, "customer_id", "left").select(
             "customer_id",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce("offer", "label") < F.col("label")).alias("_changed"),
+            F.col("label").alias("_old"),
+            F.least("label", F.coalesce("offer", "label")).alias("_new"),
         )
-        updated = reliable_checkpoint(updated)
+        parents = proposed.select(F.col("customer_id").alias("_parent"), F.col("_new").alias("_parent_label"))
+        jumped = proposed.join(parents, proposed["_new"] == parents["_parent"], "left").select(
+            "customer_id",
+            F.least("_new", F.coalesce("_parent_label", "_new")).alias("label"),
+            (F.least("_new", F.coalesce("_parent_label", "_new")) < F.col("_old")).alias("_changed"),
+        )
+        updated = reliable_checkpoint(jumped)
         if updated.where("_changed").limit(1).count() == 0:
             labels = updated.drop("_changed")
             break

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from kinlink.operators.joins import null_safe_condition
 from kinlink.operators.numbering import assign_gap_free_ids
 from kinlink.operators.resolve import CUSTOMER_PARTS
+from kinlink.sources.sinks import CUSTOMER_MASTER_SCHEMA
+
+MASTER_COLUMNS = [f.name for f in CUSTOMER_MASTER_SCHEMA.fields]
 
 
 def latest_record_date(history: DataFrame) -> str | None:
@@ -29,7 +32,7 @@ def latest_customer_snapshot(history: DataFrame) -> DataFrame:
     """Rows of the most recent snapshot. The date is resolved first and applied
     as a literal, so a date-partitioned master prunes to one partition."""
     latest = latest_record_date(history)
-    return history.where(F.col("record_date") == F.lit(latest))
+    return history.where(F.col("record_date") == F.lit(latest)).select(*MASTER_COLUMNS)
 
 
 def _identity_ids(snapshot: DataFrame, id_name: str) -> DataFrame:
