@@ -1,16 +1,19 @@
 """Connected components of customers linked by a shared email or address.
 
-The graph is kept bipartite: each customer connects to one node per email it
-holds (other than '') and one per (address, postcode) pair, so a placeholder
-shared by millions of customers is one node with many edges rather than all
-pairs of its customers. Labels start as the customer's own ID and repeatedly
-take the minimum over the nodes a customer touches: per node the minimum over
-its customers (an aggregate with a map-side partial step), then per customer
-the minimum over its nodes. Each pass then lets every customer adopt the
-label of the customer its label names (pointer jumping), which shortens
-chains of labels geometrically. Labels only decrease and always name a
-customer of the same component, so the loop ends with the component minimum;
-every pass is checkpointed to keep the plan short and survive lost executors.
+Each shared attribute (an email other than '', or an address with its
+postcode) is first reduced to a star: every customer holding it is joined to
+the smallest customer holding it, found by an aggregate. That graph has the
+same components as "customers sharing an attribute" but at most two edges per
+customer, so a placeholder shared by millions of customers adds millions of
+edges, never all pairs of them.
+
+Components are then found with the alternating large-star / small-star
+algorithm (Kiveris, Lattanzi, Mirrokni, Rastogi, Vassilvitskii: "Connected
+Components in MapReduce and Beyond", SoCC 2014). Each round is a handful of
+aggregates and joins over the edge list; the number of rounds grows with the
+logarithm of the component size rather than with its diameter. The edge list
+converges to one star per component centred on its smallest customer. Every
+round is checkpointed to keep plans short and survive lost executors.
 """
 
 from __future__ import annotations
@@ -22,43 +25,82 @@ from kinlink.session import reliable_checkpoint
 
 
 def customer_link_edges(customers: DataFrame) -> DataFrame:
-    """(customer_id, node_kind, node_a, node_b) edges to shared attributes."""
+    """Star edges (``src`` < ``dst``) from each attribute's smallest customer
+    to every other customer holding it."""
     emails = customers.where(F.col("std_email_id").isNotNull() & (F.col("std_email_id") != "")).select(
-        "customer_id", F.lit("E").alias("node_kind"), F.col("std_email_id").alias("node_a"),
-        F.lit("").alias("node_b"),
+        "customer_id", F.lit("E").alias("kind"), F.col("std_email_id").alias("a"), F.lit("").alias("b")
     )
     addresses = customers.where(F.col("std_addr_lines").isNotNull() & F.col("std_post_code").isNotNull()).select(
-        "customer_id", F.lit("A").alias("node_kind"), F.col("std_addr_lines").alias("node_a"),
-        F.col("std_post_code").alias("node_b"),
+        "customer_id", F.lit("A").alias("kind"), F.col("std_addr_lines").alias("a"), F.col("std_post_code").alias("b")
+    )
+    holders = emails.unionByName(addresses)
+    centres = holders.groupBy("kind", "a", "b").agg(F.min("customer_id").alias("src"))
+    return (
+        holders.join(centres, ["kind", "a", "b"])
+        .where(F.col("customer_id") != F.col("src"))
+        .select("src", F.col("customer_id").alias("dst"))
+        .distinct()
     )
-    return emails.unionByName(addresses)
 
 
-def linked_identity_components(customers: DataFrame) -> DataFrame:
-    """``customer_id``, ``component_id`` (smallest ID in the component) and ``component_size``."""
-    node = ["node_kind", "node_a", "node_b"]
-    edges = reliable_checkpoint(customer_link_edges(customers))
-    labels = reliable_checkpoint(customers.select("customer_id", F.col("customer_id").alias("label")))
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
+        edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))
+    )
+
+
+def _canonical(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    return (
+        pairs.where(F.col(a) != F.col(b))
+        .select(F.least(a, b).alias("src"), F.greatest(a, b).alias("dst"))
+        .distinct()
+    )
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Every neighbour larger than u is re-attached to the smallest of u's
+    neighbourhood (u included)."""
+    nb = _both_ways(edges)
+    smallest = nb.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    return _canonical(nb.where(F.col("v") > F.col("u")).join(smallest, "u"), "v", "m")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """u and its neighbours not larger than u are attached to the smallest of them."""
+    lower = _both_ways(edges).where(F.col("v") < F.col("u"))
+    smallest = lower.groupBy("u").agg(F.min("v").alias("m"))
+    moved = lower.join(smallest, "u").select(F.col("v").alias("x"), "m")
+    own = smallest.select(F.col("u").alias("x"), "m")
+    return _canonical(moved.unionByName(own), "x", "m")
+
+
+def _same_edges(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two distinct edge sets are equal: one outer join, stopping at
+    the first edge found on one side only."""
+    joined = a.withColumn("_a", F.lit(True)).join(b.withColumn("_b", F.lit(True)), ["src", "dst"], "full_outer")
+    return joined.where(F.col("_a").isNull() | F.col("_b").isNull()).limit(1).count() == 0
+
+
+def star_components(edges: DataFrame) -> DataFrame:
+    """(``vertex``, ``root``) for every vertex of ``edges``, root = component minimum."""
+    current = reliable_checkpoint(_canonical(edges, "src", "dst"))
     while True:
-        node_min = edges.join(labels, "customer_id").groupBy(*node).agg(F.min("label").alias("node_label"))
-        offered = edges.join(node_min, node).groupBy("customer_id").agg(F.min("node_label").alias("offer"))
-        proposed = labels.join(offered, "customer_id", "left").select(
-            "customer_id",
-            F.col("label").alias("_old"),
-            F.least("label", F.coalesce("offer", "label")).alias("_new"),
-        )
-        parents = proposed.select(F.col("customer_id").alias("_parent"), F.col("_new").alias("_parent_label"))
-        jumped = proposed.join(parents, proposed["_new"] == parents["_parent"], "left").select(
-            "customer_id",
-            F.least("_new", F.coalesce("_parent_label", "_new")).alias("label"),
-            (F.least("_new", F.coalesce("_parent_label", "_new")) < F.col("_old")).alias("_changed"),
-        )
-        updated = reliable_checkpoint(jumped)
-        if updated.where("_changed").limit(1).count() == 0:
-            labels = updated.drop("_changed")
+        nxt = reliable_checkpoint(_small_star(_large_star(current)))
+        unchanged = _same_edges(nxt, current)
+        current = nxt
+        if unchanged:
             break
-        labels = updated.drop("_changed")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "customer_id", F.col("label").alias("component_id"), "component_size"
+    members = current.select(F.col("dst").alias("vertex"), F.col("src").alias("root"))
+    roots = current.select(F.col("src").alias("vertex"), F.col("src").alias("root")).distinct()
+    return members.unionByName(roots)
+
+
+def linked_identity_components(customers: DataFrame) -> DataFrame:
+    """``customer_id``, ``component_id`` (smallest ID in the component) and ``component_size``."""
+    ids = customers.select("customer_id")
+    roots = star_components(customer_link_edges(customers))
+    labels = ids.join(roots.withColumnRenamed("vertex", "customer_id"), "customer_id", "left").select(
+        "customer_id", F.coalesce("root", "customer_id").alias("component_id")
     )
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("customer_id", "component_id", "component_size")
