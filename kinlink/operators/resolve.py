@@ -122,6 +122,13 @@ def distinct_identities(combined: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def tag_match_rule(df: DataFrame) -> DataFrame:
+    """Add the rule that linked the rows: ID 1, exact match on all seven parts."""
+    return df.withColumns(
+        {"match_rule_id": F.lit(MATCH_RULE_ID).cast("int"), "match_rule_desc": F.lit(MATCH_RULE_DESC)}
+    )
+
+
 def link_records_to_customers(combined: DataFrame, customers: DataFrame) -> DataFrame:
     """Give every combined row the ID of the customer with its identity.
 
@@ -131,7 +138,7 @@ def link_records_to_customers(combined: DataFrame, customers: DataFrame) -> Data
     adaptive execution splits across tasks.
     """
     cond = null_safe_condition(combined, customers, IDENTITY_PARTS, CUSTOMER_PARTS)
-    return combined.join(customers, cond, "inner").select(
+    linked = combined.join(customers, cond, "inner").select(
         customers["customer_id"],
         combined["title"].alias("orig_title"),
         combined["last_name"].alias("orig_lname"),
@@ -142,10 +149,9 @@ def link_records_to_customers(combined: DataFrame, customers: DataFrame) -> Data
         combined["email_id"].alias("orig_email_id"),
         combined["dl_filename"],
         combined["dl_line_no"],
-        F.lit(MATCH_RULE_ID).cast("int").alias("match_rule_id"),
-        F.lit(MATCH_RULE_DESC).alias("match_rule_desc"),
         combined["data_source"],
     )
+    return tag_match_rule(linked).select(*DETAIL_COLUMNS)
 
 
 def staged_customers(customers: DataFrame) -> DataFrame:

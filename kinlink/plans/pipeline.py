@@ -72,9 +72,12 @@ def prepare_locations(locations: DataFrame, keep_partitioning: bool = False) ->
     return prepared.select(*cols)
 
 
-def prepare_names(accounts: DataFrame, prepared_locations: DataFrame) -> DataFrame:
+def prepare_names(accounts: DataFrame, prepared_locations: DataFrame, null_middle_name: str = "keep") -> DataFrame:
     """Standardised names, each paired with every prepared address of its own record.
 
+    A NULL middle name is kept apart from ''; ``null_middle_name="drop"``
+    removes such rows instead, as an equality join on all four name parts would.
+
     The inner join drops names without a usable address and addresses without a
     complete name; rows with a NULL key part never pair, so they are dropped
     before the shuffle. Names are partitioned by record key once; when the
@@ -88,6 +91,10 @@ def prepare_names(accounts: DataFrame, prepared_locations: DataFrame) -> DataFra
     else:
         keys = list(RECORD_KEY)
     names = with_standard_names(dedupe_accounts(scanned))
+    if null_middle_name == "drop":
+        names = names.where(F.col("upr_mname").isNotNull())
+    elif null_middle_name != "keep":
+        raise ValueError("null_middle_name must be 'keep' or 'drop'")
     locs = locs.select(*keys, "std_addr_lines", "std_post_code", "orig_addr_lines", "orig_post_code")
     return names.join(locs, keys, "inner").select(*PREPARED_NAME_COLUMNS, *keys[len(RECORD_KEY):])
 

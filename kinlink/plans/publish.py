@@ -69,20 +69,23 @@ class PublishTargets:
                    f"{base}/customer", f"{base}/customer_match_details")
 
 
+def add_audit_columns(df: DataFrame, params: RunParameters, **constants: str) -> DataFrame:
+    """Add run time, job and run IDs and the run date, plus constant text columns."""
+    return df.withColumns({**{k: F.lit(v) for k, v in constants.items()}, **params.audit_columns()})
+
+
 def publish_customers_frame(staged_customers: DataFrame, params: RunParameters) -> DataFrame:
     """Customer master rows: sentinels back to NULL, phones '', active 'Y', audit columns."""
     restored = restore_missing_values(staged_customers)
-    return restored.withColumns(
-        {"mobile_no": F.lit(""), "daytime_phone": F.lit(""), "evening_phone": F.lit(""),
-         "active_ind": F.lit("Y"), **params.audit_columns()}
+    return add_audit_columns(
+        restored, params, mobile_no="", daytime_phone="", evening_phone="", active_ind="Y"
     ).select(*CUSTOMER_MASTER_COLUMNS)
 
 
 def publish_details_frame(staged_details: DataFrame, params: RunParameters) -> DataFrame:
     """Match-detail rows: originals copied unchanged, phones and codex '', audit columns."""
-    return staged_details.withColumns(
-        {"mobile_no": F.lit(""), "daytime_phone": F.lit(""), "evening_phone": F.lit(""),
-         "name_str_mri": F.lit(""), **params.audit_columns()}
+    return add_audit_columns(
+        staged_details, params, mobile_no="", daytime_phone="", evening_phone="", name_str_mri=""
     ).select(*MATCH_DETAILS_COLUMNS)
 
 

@@ -43,3 +43,11 @@ def test_phonetic_code_is_reported_but_never_merges(spark):
     assert codes[1] == codes[17] == "MRJTHJ"
     ids = {d["dl_line_no"]: d["customer_id"] for d in pl.resolve(t).details.collect()}
     assert ids[1] != ids[17]
+
+
+def test_drop_mode_loses_null_middle_names(spark):
+    t = golden_tables(spark)
+    locations = pl.prepare_locations(t.locations)
+    kept = pl.prepare_names(t.accounts, locations)
+    dropped = pl.prepare_names(t.accounts, locations, null_middle_name="drop")
+    assert kept.count() - dropped.count() == kept.where("upr_mname IS NULL").count() == 1
