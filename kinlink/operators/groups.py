@@ -2,9 +2,9 @@
 
 Counting is an aggregate with a map-side partial step, so a hot group (the
 placeholder shop address, say) is pre-reduced in every task before the
-shuffle. Attaching the count joins each row to a table with one row per group;
-the aggregate's output is already hash-partitioned on the group key, so only
-the row side is exchanged, and adaptive execution splits a skewed partition.
+shuffle. Attaching the count joins each row to the materialised counts: groups
+larger than the hot threshold by a checked broadcast, the others by a shuffle
+join (see ``kinlink.operators.skew``).
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinlink.operators.joins import null_safe_condition
+from kinlink.operators.skew import join_with_hot_split
+from kinlink.session import reliable_checkpoint
 
 NAME_PARTS = ["upr_title", "upr_lname", "upr_fname", "upr_mname"]
 
@@ -24,14 +25,16 @@ def group_counts(df: DataFrame, keys: Sequence[str], count_col: str = "row_count
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
 
 
-def with_group_size(df: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
+def with_group_size(df: DataFrame, keys: Sequence[str], null_safe: bool = False,
+                    hot_rows: int | None = None) -> DataFrame:
     """Every row of ``df`` plus ``group_size``: the number of rows sharing ``keys``."""
-    counts = group_counts(df, keys, "group_size")
-    if null_safe:
-        renamed = counts.select(*[F.col(k).alias(f"_g_{k}") for k in keys], "group_size")
-        cond = null_safe_condition(df, renamed, keys, [f"_g_{k}" for k in keys])
-        return df.join(renamed, cond, "inner").select(*df.columns, "group_size")
-    return df.join(counts, list(keys), "inner").select(*df.columns, "group_size")
+    counts = reliable_checkpoint(group_counts(df, keys, "group_size"))
+    renamed = counts.select(*[F.col(k).alias(f"_g_{k}") for k in keys], "group_size")
+    kwargs = {} if hot_rows is None else {"hot_rows": hot_rows}
+    hot, cold = join_with_hot_split(df, renamed, keys, [f"_g_{k}" for k in keys], "group_size",
+                                    null_safe=null_safe, **kwargs)
+    out = [*df.columns, "group_size"]
+    return hot.select(*out).unionByName(cold.select(*out))
 
 
 def address_groups(prepared_locations: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinlink.operators.joins import SPREAD_COL, null_safe_condition, spread_key
+from kinlink.operators.skew import join_with_hot_split
 from kinlink.sources.tables import RECORD_KEY
 
 # Identity parts as they are named on combined rows, in identity order.
@@ -122,6 +123,17 @@ def distinct_identities(combined: DataFrame) -> DataFrame:
     ).distinct()
 
 
+ROW_COUNT = "_kl_rows"
+
+
+def identity_row_counts(combined: DataFrame) -> DataFrame:
+    """Distinct identities with the number of combined rows carrying each
+    (``_kl_rows``); the same aggregate as the distinct, at no extra cost."""
+    return combined.groupBy(
+        *[F.col(a).alias(b) for a, b in zip(IDENTITY_PARTS, CUSTOMER_PARTS)]
+    ).agg(F.count(F.lit(1)).alias(ROW_COUNT))
+
+
 def tag_match_rule(df: DataFrame) -> DataFrame:
     """Add the rule that linked the rows: ID 1, exact match on all seven parts."""
     return df.withColumns(
@@ -129,31 +141,43 @@ def tag_match_rule(df: DataFrame) -> DataFrame:
     )
 
 
-def link_records_to_customers(combined: DataFrame, customers: DataFrame) -> DataFrame:
+def link_records_to_customers(combined: DataFrame, customers: DataFrame,
+                              hot_rows: int | None = None) -> DataFrame:
     """Give every combined row the ID of the customer with its identity.
 
-    The join is null-safe on all seven parts. A hot identity (a placeholder
-    email shared by many email-only records) lands on one side of a
-    sort-merge join whose other side holds a single row per identity, which
-    adaptive execution splits across tasks.
+    The join is null-safe on all seven parts. When ``customers`` carries the
+    row count of each identity (``_kl_rows``), identities carried by more than
+    ``hot_rows`` rows (a placeholder email on many email-only records) are
+    joined by a checked broadcast, the rest by a shuffle join.
     """
-    cond = null_safe_condition(combined, customers, IDENTITY_PARTS, CUSTOMER_PARTS)
-    linked = combined.join(customers, cond, "inner").select(
-        customers["customer_id"],
-        combined["title"].alias("orig_title"),
-        combined["last_name"].alias("orig_lname"),
-        combined["first_name"].alias("orig_fname"),
-        combined["middle_names"].alias("orig_mnames"),
-        combined["orig_addr_lines"],
-        combined["orig_post_code"],
-        combined["email_id"].alias("orig_email_id"),
-        combined["dl_filename"],
-        combined["dl_line_no"],
-        combined["data_source"],
-    )
+    if ROW_COUNT in customers.columns:
+        kwargs = {} if hot_rows is None else {"hot_rows": hot_rows}
+        hot, cold = join_with_hot_split(combined, customers, IDENTITY_PARTS, CUSTOMER_PARTS, ROW_COUNT,
+                                        null_safe=True, **kwargs)
+        linked = hot.select(*_link_columns()).unionByName(cold.select(*_link_columns()))
+    else:
+        cond = null_safe_condition(combined, customers, IDENTITY_PARTS, CUSTOMER_PARTS)
+        linked = combined.join(customers, cond, "inner").select(*_link_columns())
     return tag_match_rule(linked).select(*DETAIL_COLUMNS)
 
 
+def _link_columns() -> list:
+    """Output of the link, by names that occur on one side only."""
+    return [
+        F.col("customer_id"),
+        F.col("title").alias("orig_title"),
+        F.col("last_name").alias("orig_lname"),
+        F.col("first_name").alias("orig_fname"),
+        F.col("middle_names").alias("orig_mnames"),
+        F.col("orig_addr_lines"),
+        F.col("orig_post_code"),
+        F.col("email_id").alias("orig_email_id"),
+        F.col("dl_filename"),
+        F.col("dl_line_no"),
+        F.col("data_source"),
+    ]
+
+
 def staged_customers(customers: DataFrame) -> DataFrame:
     """Customers in staging form: sentinels for NULL parts plus ``uniq_string_key``."""
     filled = customers.select("customer_id", *CUSTOMER_PARTS).fillna(SENTINELS)

@@ -18,7 +18,7 @@ from kinlink.operators.numbering import assign_gap_free_ids
 from kinlink.operators.resolve import (
     CUSTOMER_PARTS,
     combine_records,
-    distinct_identities,
+    identity_row_counts,
     link_records_to_customers,
     staged_customers,
 )
@@ -163,10 +163,14 @@ def number_identities(identities: DataFrame, start: int = 1) -> DataFrame:
     return assign_gap_free_ids(identities, CUSTOMER_PARTS, "customer_id", start=start)
 
 
-def resolve(tables: SourceTables, start_id: int = 1) -> Resolution:
+def resolve(tables: SourceTables, start_id: int = 1, hot_rows: int | None = None) -> Resolution:
     """Combine, number and link. Combined rows feed both the distinct identities
-    and the link join, so they are checkpointed once rather than recomputed."""
+    and the link join, so they are checkpointed once rather than recomputed.
+    The distinct identities carry their row counts, so identities held by more
+    than ``hot_rows`` rows are linked by a checked broadcast (see
+    ``kinlink.operators.skew``)."""
     combined = reliable_checkpoint(combined_records(tables))
-    customers = number_identities(distinct_identities(combined), start=start_id)
-    details = link_records_to_customers(combined, customers)
+    counted = assign_gap_free_ids(identity_row_counts(combined), CUSTOMER_PARTS, "customer_id", start=start_id)
+    details = link_records_to_customers(combined, counted, hot_rows=hot_rows)
+    customers = counted.select("customer_id", *CUSTOMER_PARTS)
     return Resolution(combined=combined, customers=customers, details=details)

@@ -51,3 +51,22 @@ def test_drop_mode_loses_null_middle_names(spark):
     kept = pl.prepare_names(t.accounts, locations)
     dropped = pl.prepare_names(t.accounts, locations, null_middle_name="drop")
     assert kept.count() - dropped.count() == kept.where("upr_mname IS NULL").count() == 1
+
+
+def test_hot_identities_take_the_broadcast_path(spark):
+    """With a threshold of one row, every identity held by two or more rows is
+    linked by broadcast; the links are the same."""
+    normal = pl.resolve(golden_tables(spark)).details
+    split = pl.resolve(golden_tables(spark), hot_rows=1).details
+    assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, normal.collect()), key=repr)
+
+
+def test_group_sizes_same_with_hot_split(spark):
+    from kinlink.operators.groups import NAME_PARTS, with_group_size
+
+    t = golden_tables(spark)
+    names = pl.prepare_names(t.accounts, pl.prepare_locations(t.locations))
+    plain = with_group_size(names, NAME_PARTS, null_safe=True)
+    split = with_group_size(names, NAME_PARTS, null_safe=True, hot_rows=1)
+    assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    assert split.where("group_size > 1").count() > 0
