@@ -99,6 +99,12 @@ def standardize_emails(spark: SparkSession, source_dir: str) -> DataFrame:
     return st.standardize_emails(_read(spark, source_dir, "contacts"))
 
 
+def filter_complete_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Name rows with a non-blank title, first and last name, plus their
+    standard forms; cleaning keeps every such name non-NULL, so none is lost."""
+    return st.with_standard_names(tb.scan_accounts(_read(spark, source_dir, "accounts")))
+
+
 # --- de-duplication and suppression --------------------------------------------
 
 def dedupe_locations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -138,6 +144,12 @@ def prepare_emails(spark: SparkSession, source_dir: str) -> DataFrame:
     return pl.prepare_emails(t.contacts, t.email_exclusions)
 
 
+def link_accounts_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every standardised name paired with every prepared address of its own
+    record: the name stage, which drops names without a usable address."""
+    return prepare_names(spark, source_dir)
+
+
 def combine_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return pl.combined_records(_tables(spark, source_dir))
 
@@ -162,6 +174,16 @@ def resolve_identities(spark: SparkSession, source_dir: str) -> DataFrame:
     return pl.resolve(_tables(spark, source_dir)).details
 
 
+def tag_match_rule(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every combined row with the rule that links it to its customer."""
+    return rs.tag_match_rule(combine_records(spark, source_dir))
+
+
+def link_records_to_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every combined row with its customer's ID and its original values."""
+    return resolve_identities(spark, source_dir)
+
+
 def resolve_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return pl.resolve(_tables(spark, source_dir)).staged_customers
 
@@ -339,6 +361,12 @@ DEFAULT_RUN = pb.RunParameters(job_id=1, job_run_id=1, run_ts=datetime(2024, 1,
 RERUN = pb.RunParameters(job_id=1, job_run_id=2, run_ts=datetime(2025, 9, 30, 3, tzinfo=timezone.utc))
 
 
+def add_audit_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer master rows of a standard run as they would be written:
+    NULLs restored, empty phones, active flag and the run's audit columns."""
+    return pb.publish_customers_frame(resolve_customers(spark, source_dir), DEFAULT_RUN)
+
+
 def run_identity_job(spark: SparkSession, source_dir: str) -> DataFrame:
     targets = pb.PublishTargets.under(work_dir(spark, "identity-job"))
     return pb.run_identity_job(_tables(spark, source_dir), targets, DEFAULT_RUN)

@@ -210,6 +210,14 @@ SELECT {_LINEAGE}, user_id,
        {_clean(f"trim({_upper('middle_names')}, ' ')")} AS upr_mname
 FROM accounts"""
 
+COMPLETE_NAMES_SQL = f"""
+SELECT *,
+       {_clean(f"trim({_upper('title')}, ' ')")} AS upr_title,
+       {_clean(f"trim({_upper('first_name')}, ' ')")} AS upr_fname,
+       {_clean(f"trim({_upper('last_name')}, ' ')")} AS upr_lname,
+       {_clean(f"trim({_upper('middle_names')}, ' ')")} AS upr_mname
+FROM ({SCANNED_ACCOUNTS_SQL})"""
+
 _SPLIT = f"""
 split AS (
   SELECT {_LINEAGE}, email_id,
@@ -284,6 +292,9 @@ SELECT dl_filename, dl_line_no, data_source,
        || ';' || std_post_code || ';' || std_email_id AS uniq_string_key
 FROM ({FILLED_IDENTITY_SQL})"""
 
+TAGGED_RECORDS_SQL = _ALL + """
+SELECT *, CAST(1 AS INTEGER) AS match_rule_id, 'STRING EXACT MATCH' AS match_rule_desc FROM combined"""
+
 RESTORED_CUSTOMERS_SQL = _ALL + "SELECT * FROM customers"
 
 # --- group counts --------------------------------------------------------------------------------

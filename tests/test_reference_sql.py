@@ -24,6 +24,7 @@ CASES = {
     "flag_numeric_emails": R.NUMERIC_EMAIL_FLAGS_SQL,
     "filter_valid_emails": R.VALID_EMAILS_SQL,
     "standardize_emails": R.STANDARD_EMAILS_SQL,
+    "filter_complete_names": R.COMPLETE_NAMES_SQL,
     "dedupe_locations": R.DEDUPED_LOCATIONS_SQL,
     "dedupe_accounts": R.DEDUPED_ACCOUNTS_SQL,
     "dedupe_contacts": R.DEDUPED_CONTACTS_SQL,
@@ -31,7 +32,10 @@ CASES = {
     "prepare_locations": R.PREPARED_LOCATIONS_SQL,
     "prepare_names": R.PREPARED_NAMES_SQL,
     "prepare_emails": R.PREPARED_EMAILS_SQL,
+    "link_accounts_locations": R.PREPARED_NAMES_SQL,
     "combine_records": R.COMBINED_RECORDS_SQL,
+    "tag_match_rule": R.TAGGED_RECORDS_SQL,
+    "link_records_to_customers": R.MATCH_DETAILS_SQL,
     "fill_missing_identity": R.FILLED_IDENTITY_SQL,
     "build_identity_key": R.IDENTITY_KEYS_SQL,
     "distinct_identities": R.DISTINCT_IDENTITIES_SQL,
@@ -69,6 +73,7 @@ CASES = {
     "customer_changes_between_runs": R.SNAPSHOT_CHANGES_SQL,
     "continue_customer_ids": R.CONTINUED_IDS_SQL,
     "upsert_customer_master": R.UPSERTED_MASTER_SQL,
+    "add_audit_columns": R.PUBLISHED_CUSTOMERS_SQL,
     "publish_customers": R.PUBLISHED_CUSTOMERS_SQL,
     "run_identity_job": R.PUBLISHED_CUSTOMERS_SQL,
     "publish_match_details": R.PUBLISHED_DETAILS_SQL,
