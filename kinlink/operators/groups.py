@@ -27,7 +27,11 @@ def group_counts(df: DataFrame, keys: Sequence[str], count_col: str = "row_count
 
 def with_group_size(df: DataFrame, keys: Sequence[str], null_safe: bool = False,
                     hot_rows: int | None = None) -> DataFrame:
-    """Every row of ``df`` plus ``group_size``: the number of rows sharing ``keys``."""
+    """Every row of ``df`` plus ``group_size``: the number of rows sharing ``keys``.
+
+    ``df`` is materialised once in the checkpoint folder; counts, the hot-key
+    check and the join all read that copy instead of recomputing ``df``."""
+    df = reliable_checkpoint(df)
     counts = reliable_checkpoint(group_counts(df, keys, "group_size"))
     renamed = counts.select(*[F.col(k).alias(f"_g_{k}") for k in keys], "group_size")
     kwargs = {} if hot_rows is None else {"hot_rows": hot_rows}
