@@ -104,3 +104,49 @@ def linked_identity_components(customers: DataFrame) -> DataFrame:
     )
     sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component_id").select("customer_id", "component_id", "component_size")
+
+
+def component_customer_report(components: DataFrame, customers: DataFrame, detail_counts: DataFrame) -> DataFrame:
+    """Per component of two or more customers: its size, how many distinct emails
+    and addresses its customers hold, how many of those are held by two or more
+    of them (the attributes that link it), and its link rows.
+
+    For reviewing merges driven by placeholders before any rule adopts them.
+    Distinct attributes are counted in two aggregates (first per component and
+    attribute, then per component), so a component of millions of customers is
+    spread over many tasks and never gathered in one.
+    """
+    linked = components.where(F.col("component_size") >= 2)
+    members = customers.join(linked, "customer_id")
+
+    def attribute_counts(kind: str, present, cols: list[str]) -> DataFrame:
+        per_attribute = members.where(present).groupBy("component_id", *cols).agg(
+            F.count(F.lit(1)).alias("_holders")
+        )
+        return per_attribute.groupBy("component_id").agg(
+            F.count(F.lit(1)).alias(f"{kind}_count"),
+            F.count(F.when(F.col("_holders") >= 2, True)).alias(f"shared_{kind}_count"),
+        )
+
+    emails = attribute_counts("email", F.col("std_email_id").isNotNull() & (F.col("std_email_id") != ""),
+                              ["std_email_id"])
+    addresses = attribute_counts("address", F.col("std_addr_lines").isNotNull() & F.col("std_post_code").isNotNull(),
+                                 ["std_addr_lines", "std_post_code"])
+    rows = linked.join(detail_counts, "customer_id", "left").groupBy("component_id").agg(
+        F.first("component_size").alias("component_size"),
+        F.coalesce(F.sum("detail_rows"), F.lit(0)).cast("bigint").alias("detail_rows"),
+    )
+    zero = F.lit(0).cast("bigint")
+    return (
+        rows.join(emails, "component_id", "left")
+        .join(addresses, "component_id", "left")
+        .select(
+            "component_id",
+            "component_size",
+            F.coalesce("email_count", zero).alias("email_count"),
+            F.coalesce("shared_email_count", zero).alias("shared_email_count"),
+            F.coalesce("address_count", zero).alias("address_count"),
+            F.coalesce("shared_address_count", zero).alias("shared_address_count"),
+            "detail_rows",
+        )
+    )

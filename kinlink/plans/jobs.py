@@ -24,6 +24,7 @@ from kinlink.operators import quality as qa
 from kinlink.operators import reports as rp
 from kinlink.operators import resolve as rs
 from kinlink.operators import standardize as st
+from kinlink.operators import survivorship as sv
 from kinlink.plans import pipeline as pl
 from kinlink.plans import publish as pb
 from kinlink.session import broadcast_if_small, work_dir
@@ -273,6 +274,17 @@ def linked_identity_components(spark: SparkSession, source_dir: str) -> DataFram
     return cc.linked_identity_components(_published_customers(r))
 
 
+def component_customer_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = pl.resolve(_tables(spark, source_dir))
+    customers = _published_customers(r)
+    components = cc.linked_identity_components(customers)
+    return cc.component_customer_report(components, customers, rp.detail_counts(r.details))
+
+
+def customer_survivorship(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sv.customer_survivorship(resolve_identities(spark, source_dir))
+
+
 def excluded_email_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.excluded_email_report(dedupe_contacts(spark, source_dir), scan_email_exclusions(spark, source_dir))
 

@@ -361,6 +361,30 @@ HAVING count(DISTINCT row(upr_title, upr_fname, upr_lname, upr_mname)) >= 2"""
 
 # --- reports over a resolution ---------------------------------------------------------------
 
+def _pick(cols: str, rows_name: str) -> str:
+    # The spelling on most rows, then in the latest file name, then the greatest (NULL smallest).
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in cols.split(", "))
+    return f"""(
+  SELECT customer_id, {cols}, {rows_name} FROM (
+    SELECT customer_id, {cols}, sum(n) AS {rows_name}, max(latest) AS latest,
+           row_number() OVER (PARTITION BY customer_id
+                              ORDER BY sum(n) DESC, max(latest) DESC NULLS LAST, {order}) AS rn
+    FROM spellings GROUP BY customer_id, {cols})
+  WHERE rn = 1)"""
+
+
+SURVIVORSHIP_SQL = _ALL + f""",
+spellings AS (
+  SELECT customer_id, orig_title, orig_fname, orig_lname, orig_mnames, orig_addr_lines, orig_post_code,
+         orig_email_id, count(*) AS n, max(dl_filename) AS latest
+  FROM details GROUP BY ALL
+)
+SELECT nm.customer_id, orig_title, orig_fname, orig_lname, orig_mnames, name_rows,
+       orig_addr_lines, orig_post_code, address_rows, orig_email_id, email_rows
+FROM {_pick("orig_title, orig_fname, orig_lname, orig_mnames", "name_rows")} nm
+JOIN {_pick("orig_addr_lines, orig_post_code", "address_rows")} ad USING (customer_id)
+JOIN {_pick("orig_email_id", "email_rows")} em USING (customer_id)"""
+
 RECORDS_PER_CUSTOMER_SQL = _ALL + """
 SELECT customer_id, count(*) AS detail_rows,
        count(DISTINCT row(data_source, dl_filename, dl_line_no)) AS source_lines

@@ -9,7 +9,7 @@ from kinlink.operators.approx import (
     approx_distinct_identities,
     approx_records_per_customer_quantiles,
 )
-from kinlink.operators.components import linked_identity_components
+from kinlink.operators.components import component_customer_report, linked_identity_components
 from kinlink.operators.resolve import IDENTITY_PARTS
 
 SCHEMA = ("customer_id bigint, std_title string, std_lname string, std_fname string, std_mnames string, "
@@ -62,6 +62,37 @@ def test_components_equal_union_find(spark):
     assert {r[0]: (r[1], r[2]) for r in got} == _union_find(rows)
 
 
+def _report_by_hand(rows, link_rows):
+    comp = _union_find(rows)
+    members = {}
+    for r in rows:
+        members.setdefault(comp[r[0]][0], []).append(r)
+    report = {}
+    for root, ms in members.items():
+        if len(ms) < 2:
+            continue
+        emails, addresses = {}, {}
+        for r in ms:
+            if r[7]:
+                emails[r[7]] = emails.get(r[7], 0) + 1
+            if r[5] is not None and r[6] is not None:
+                addresses[(r[5], r[6])] = addresses.get((r[5], r[6]), 0) + 1
+        report[root] = (len(ms), len(emails), sum(n >= 2 for n in emails.values()), len(addresses),
+                        sum(n >= 2 for n in addresses.values()), sum(link_rows.get(r[0], 0) for r in ms))
+    return report
+
+
+def test_component_report_equals_brute_force(spark):
+    rows = _customers(11)
+    rnd = random.Random(4)
+    # Some customers have no link rows at all.
+    link_rows = {r[0]: rnd.randint(1, 5) for r in rows if rnd.random() > 0.1}
+    customers = spark.createDataFrame(rows, SCHEMA)
+    counts = spark.createDataFrame(list(link_rows.items()), "customer_id bigint, detail_rows bigint")
+    got = component_customer_report(linked_identity_components(customers), customers, counts).collect()
+    assert {r[0]: tuple(r)[1:] for r in got} == _report_by_hand(rows, link_rows)
+
+
 def test_identity_estimate_within_five_percent(spark):
     rnd = random.Random(5)
     pick = [None, "", "X", "Y"]

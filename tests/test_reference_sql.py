@@ -56,6 +56,7 @@ CASES = {
     "records_per_customer": R.RECORDS_PER_CUSTOMER_SQL,
     "multi_customer_records": R.MULTI_CUSTOMER_RECORDS_SQL,
     "customer_original_variants": R.ORIGINAL_VARIANTS_SQL,
+    "customer_survivorship": R.SURVIVORSHIP_SQL,
     "shared_email_report": R.SHARED_EMAILS_SQL,
     "email_only_customers": R.EMAIL_ONLY_CUSTOMERS_SQL,
     "identity_key_collisions": R.IDENTITY_KEY_COLLISIONS_SQL,
