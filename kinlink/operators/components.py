@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinlink.operators.skew import join_with_hot_split
 from kinlink.session import reliable_checkpoint
 
 
@@ -57,19 +58,30 @@ def _canonical(pairs: DataFrame, a: str, b: str) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _attach_smallest(pairs: DataFrame, smallest: DataFrame, hot_rows: int | None) -> DataFrame:
+    """(``v``, ``m``) for every pair (``u``, ``v``), where ``m`` is the value
+    ``smallest`` holds for ``u``. A vertex with more than ``hot_rows`` pairs (the
+    centre of a placeholder's star, or the root of a large component in later
+    rounds) is joined by a checked broadcast, so its pairs never meet in one task."""
+    per_vertex = reliable_checkpoint(smallest).withColumnRenamed("u", "_u")
+    kwargs = {} if hot_rows is None else {"hot_rows": hot_rows}
+    hot, cold = join_with_hot_split(pairs, per_vertex, ["u"], ["_u"], "_pairs", **kwargs)
+    return hot.select("v", "m").unionByName(cold.select("v", "m"))
+
+
+def _large_star(edges: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """Every neighbour larger than u is re-attached to the smallest of u's
     neighbourhood (u included)."""
     nb = _both_ways(edges)
-    smallest = nb.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    return _canonical(nb.where(F.col("v") > F.col("u")).join(smallest, "u"), "v", "m")
+    smallest = nb.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"), F.count(F.lit(1)).alias("_pairs"))
+    return _canonical(_attach_smallest(nb.where(F.col("v") > F.col("u")), smallest, hot_rows), "v", "m")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """u and its neighbours not larger than u are attached to the smallest of them."""
     lower = _both_ways(edges).where(F.col("v") < F.col("u"))
-    smallest = lower.groupBy("u").agg(F.min("v").alias("m"))
-    moved = lower.join(smallest, "u").select(F.col("v").alias("x"), "m")
+    smallest = lower.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("_pairs"))
+    moved = _attach_smallest(lower, smallest, hot_rows).select(F.col("v").alias("x"), "m")
     own = smallest.select(F.col("u").alias("x"), "m")
     return _canonical(moved.unionByName(own), "x", "m")
 
@@ -81,11 +93,11 @@ def _same_edges(a: DataFrame, b: DataFrame) -> bool:
     return joined.where(F.col("_a").isNull() | F.col("_b").isNull()).limit(1).count() == 0
 
 
-def star_components(edges: DataFrame) -> DataFrame:
+def star_components(edges: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """(``vertex``, ``root``) for every vertex of ``edges``, root = component minimum."""
     current = reliable_checkpoint(_canonical(edges, "src", "dst"))
     while True:
-        nxt = reliable_checkpoint(_small_star(_large_star(current)))
+        nxt = reliable_checkpoint(_small_star(_large_star(current, hot_rows), hot_rows))
         unchanged = _same_edges(nxt, current)
         current = nxt
         if unchanged:
@@ -95,15 +107,23 @@ def star_components(edges: DataFrame) -> DataFrame:
     return members.unionByName(roots)
 
 
-def linked_identity_components(customers: DataFrame) -> DataFrame:
-    """``customer_id``, ``component_id`` (smallest ID in the component) and ``component_size``."""
+def linked_identity_components(customers: DataFrame, hot_rows: int | None = None) -> DataFrame:
+    """``customer_id``, ``component_id`` (smallest ID in the component) and ``component_size``.
+
+    Sizes are attached with the hot-key split too: one component may hold a
+    third of all customers."""
     ids = customers.select("customer_id")
-    roots = star_components(customer_link_edges(customers))
+    roots = star_components(customer_link_edges(customers), hot_rows)
     labels = ids.join(roots.withColumnRenamed("vertex", "customer_id"), "customer_id", "left").select(
         "customer_id", F.coalesce("root", "customer_id").alias("component_id")
     )
-    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "component_id").select("customer_id", "component_id", "component_size")
+    sizes = reliable_checkpoint(
+        labels.groupBy(F.col("component_id").alias("_c")).agg(F.count(F.lit(1)).alias("component_size"))
+    )
+    kwargs = {} if hot_rows is None else {"hot_rows": hot_rows}
+    hot, cold = join_with_hot_split(labels, sizes, ["component_id"], ["_c"], "component_size", **kwargs)
+    out = ["customer_id", "component_id", "component_size"]
+    return hot.select(*out).unionByName(cold.select(*out))
 
 
 def component_customer_report(components: DataFrame, customers: DataFrame, detail_counts: DataFrame) -> DataFrame:

@@ -62,6 +62,13 @@ def test_components_equal_union_find(spark):
     assert {r[0]: (r[1], r[2]) for r in got} == _union_find(rows)
 
 
+def test_components_with_hot_vertices_equal_union_find(spark):
+    # Every vertex counts as hot, so all star and size joins take the broadcast path.
+    rows = _customers(8)
+    got = linked_identity_components(spark.createDataFrame(rows, SCHEMA), hot_rows=0).collect()
+    assert {r[0]: (r[1], r[2]) for r in got} == _union_find(rows)
+
+
 def _report_by_hand(rows, link_rows):
     comp = _union_find(rows)
     members = {}
