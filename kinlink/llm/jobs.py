@@ -8,14 +8,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kinlink.llm.bpe import round_trip
 from kinlink.llm.exact_dedup import exact_duplicates
 from kinlink.llm.html_text import extract_main_text
 from kinlink.llm.line_rules import line_quality
 from kinlink.llm.near_dedup import near_duplicates
+from kinlink.llm.passages import remove_repeated_passages
 from kinlink.llm.quality_model import quality_scores
-from kinlink.llm.secrets import scan_secrets
+from kinlink.llm.secret_scan import scan_secrets
 from kinlink.llm.source_mixing import mix_sources
 from kinlink.llm.token_counts import count_tokens
 
@@ -34,6 +36,12 @@ def find_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return near_duplicates(_table(spark, source_dir, "documents"))
 
 
+def find_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document stays without the passages of earlier ones, and a digest of it."""
+    left = remove_repeated_passages(_table(spark, source_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def find_exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every document, which document of its group of equal texts stays."""
     return exact_duplicates(_table(spark, source_dir, "documents"))
