@@ -7,9 +7,9 @@ a smaller ``doc_id`` is removed. Strings are judged on the texts as they come.
    least hash of the short grams in it. Neighbouring strings with one key are a run.
    Equal strings have equal keys, so a key found in one document only needs no more.
 2. The runs of all other keys are dealt to shards by key; a pack sends equal runs once.
-   A shard sorts its suffixes by induced sorting. Strings with a common prefix of
-   ``LENGTH`` bytes lie side by side there, and their least ``doc_id`` goes back to the
-   packs.
+   Where runs with one key differ, the shard sorts their suffixes by induced sorting.
+   Strings with a common prefix of ``LENGTH`` bytes lie side by side there, and their
+   least ``doc_id`` goes back to the packs.
 3. A pack removes what is covered, byte by byte.
 
 Packs and shards grow in number with the texts, not in size. A NULL text counts as empty.
@@ -31,7 +31,7 @@ from kinlink.llm.text import whole_text
 
 LENGTH = 50
 GRAM = 16
-PACK_BYTES = 2 << 20
+PACK_BYTES = 4 << 20
 #: Texts per bucket of keys and per shard, in bytes; and the least number of either.
 BUCKET_BYTES, SHARD_BYTES, LEAST_PARTS = 16 << 20, 2 << 20, 256
 #: Stands for a missing doc_id, and for a string that no other document has.
@@ -145,6 +145,19 @@ def _send_runs(shards: int):
     return send
 
 
+def _least_by_prefix(data: np.ndarray, owner: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each place in the runs in ``data``, the least ``owner`` of the places whose next ``LENGTH`` bytes
+    are the same."""
+    # One letter ends each run, and a last one the whole text.
+    place = np.arange(len(data)) + np.repeat(np.arange(len(lengths)), lengths)
+    letters, owners = np.ones(len(data) + len(lengths) + 1, np.uint16), np.full(len(data) + len(lengths) + 1, NONE)
+    letters[place], owners[place], letters[-1] = data.astype(np.uint16) + np.uint16(2), owner, 0
+    order = suffix_array(letters, LENGTH)
+    group = np.flatnonzero(np.append(True, common_prefixes(letters, order, LENGTH)[order[1:]] < LENGTH))
+    owners[order] = np.repeat(np.minimum.reduceat(owners[order], group), np.diff(np.append(group, len(order))))
+    return owners[place]
+
+
 def _least_documents(rows: pd.DataFrame) -> pd.DataFrame:
     """For each pack, stretches of its strings with the least document that has them."""
     place: dict[bytes, int] = {}
@@ -161,27 +174,18 @@ def _least_documents(rows: pd.DataFrame) -> pd.DataFrame:
                 least[i] = doc
             own.append(i)
         places.append(np.array(own, np.int64))
-    lengths = np.array([len(x) + 1 for x in place], np.int64)
-    starts = lengths.cumsum() - lengths
-    # One letter ends each run, and a last one the whole text.
-    letters = np.zeros(lengths.sum() + 1, np.uint16)
-    letters[:-1] = 1
-    inside = np.ones(len(letters), bool)
-    inside[starts + lengths - 1] = inside[-1] = False
-    letters[inside] = np.frombuffer(b"".join(place), np.uint8).astype(np.uint16) + np.uint16(2)
-
-    order = suffix_array(letters, LENGTH)
-    new = common_prefixes(letters, order, LENGTH)[order] < LENGTH
-    new[0] = True
-    owner = np.append(np.repeat(np.array(least, np.int64), lengths), NONE)
-    group = np.flatnonzero(new)
-    found = np.empty(len(letters), np.int64)
-    found[order] = np.repeat(np.minimum.reduceat(owner[order], group), np.diff(np.append(group, len(order))))
+    data = np.frombuffer(b"".join(place), np.uint8)
+    lengths = np.array([len(x) for x in place], np.int64)
+    starts, owner = lengths.cumsum() - lengths, np.repeat(np.array(least, np.int64), lengths)
+    _, which, count = np.unique(string_keys(data)[starts], return_inverse=True, return_counts=True)
+    differ = np.repeat(count[which] > 1, lengths)
+    if differ.any():
+        owner[differ] = _least_by_prefix(data[differ], owner[differ], lengths[count[which] > 1])
 
     out = []
     for pack, at, sizes, own in zip(rows["pack"], rows["at"], rows["size"], places):
         steps = _steps(sizes)
-        docs = found[np.repeat(starts[own], sizes) + steps]
+        docs = owner[np.repeat(starts[own], sizes) + steps]
         cut = np.flatnonzero((steps == 0) | np.append(True, docs[1:] != docs[:-1]))
         out.append((pack, np.repeat(at, sizes)[cut] + steps[cut], np.diff(np.append(cut, len(docs))), docs[cut]))
     return pd.DataFrame(out, columns=["pack", "at", "size", "least"])
@@ -234,9 +238,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     keys = packs.applyInPandas(_send_keys(parts(BUCKET_BYTES)), "bucket long, pack long, keys array<long>")
     shared = keys.groupBy("bucket").applyInPandas(_keys_of_several, "pack long, keys array<long>")
     runs = packs.cogroup(shared.groupBy("pack")).applyInPandas(
-        _send_runs(parts(SHARD_BYTES)), "shard long, pack long, at array<long>, size array<long>, least array<long>, text binary"
+        _send_runs(parts(SHARD_BYTES)), "shard long, pack long, at array<int>, size array<int>, least array<long>, text binary"
     )
-    found = runs.groupBy("shard").applyInPandas(_least_documents, "pack long, at array<long>, size array<long>, least array<long>")
+    found = runs.groupBy("shard").applyInPandas(_least_documents, "pack long, at array<int>, size array<int>, least array<long>")
     left = packs.cogroup(found.groupBy("pack")).applyInPandas(
         _remove, "id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

@@ -87,8 +87,10 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     step = 1
     while step < depth and rank.max() + 1 < len(rank):
         ahead = np.append(rank[step:] + 1, np.zeros(min(step, len(rank)), np.int64))[: len(rank)]
-        rank = np.unique(rank * (len(rank) + 2) + ahead, return_inverse=True)[1]
-        step *= 2
+        known, names = rank.max(), np.unique(rank * (len(rank) + 2) + ahead, return_inverse=True)[1]
+        if names.max() == known:  # what is equal now stays equal
+            break
+        rank, step = names, 2 * step
     order = _induce(text, small, seeds[np.argsort(rank, kind="stable")], letters)
     order[0] = len(text) - 1
     return order
@@ -96,14 +98,13 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
     """For each suffix in text order, the letters it shares with the one before it in ``order``,
-    counted up to ``most``."""
+    counted up to ``most``. Letters fit 16 bits; four are compared at once."""
     shared = np.zeros(len(text), np.int32)
+    padded = np.append(text, np.zeros(most + 4, text.dtype)).astype(np.uint64)
+    four = sum(padded[i : len(padded) - 3 + i] << np.uint64(16 * i) for i in range(4))
     a, b = order[:-1].astype(np.int64), order[1:].astype(np.int64)
-    padded = np.append(text, np.zeros(most, text.dtype))
-    for i in range(most):
-        equal = padded[a + i] == padded[b + i]
-        a, b = a[equal], b[equal]
-        if not len(a):
-            break
-        shared[b] += 1
-    return shared
+    for i in range(0, most, 4):
+        differ = four[a + i] ^ four[b + i]
+        shared[b] += sum((differ << np.uint64(48 - 16 * n)) == 0 for n in range(4))
+        a, b = a[differ == 0], b[differ == 0]
+    return np.minimum(shared, most)
