@@ -3,7 +3,7 @@
 A customer merges every source row whose standardised parts are equal, so its
 rows may spell the same name, address or email differently ("Mc Donald" and
 "MCDONALD"). The preferred spelling of each is the one on most rows, then the
-one seen in the latest file name, then the greatest spelling, so the choice is
+one seen in the latest file by its timestamp, then the greatest spelling, so the choice is
 fixed. The matching rule is not touched: this only picks what to show.
 
 Rows are first counted per customer and full original spelling (one shuffle,
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 NAME_SPELLING = ["orig_title", "orig_fname", "orig_lname", "orig_mnames"]
 ADDRESS_SPELLING = ["orig_addr_lines", "orig_post_code"]
 EMAIL_SPELLING = ["orig_email_id"]
+# The timestamp in a delivered file's name.
+FILE_TIME = r"[0-9]{14}"
 
 
 def _preferred(spellings: DataFrame, cols: list[str], rows_name: str) -> DataFrame:
@@ -35,7 +37,7 @@ def customer_survivorship(details: DataFrame) -> DataFrame:
     """``customer_id`` with its preferred name (four parts), address and postcode,
     and email as originally spelled, each with the number of rows spelling it so."""
     spellings = details.groupBy("customer_id", *NAME_SPELLING, *ADDRESS_SPELLING, *EMAIL_SPELLING).agg(
-        F.count(F.lit(1)).alias("_rows"), F.max("dl_filename").alias("_latest")
+        F.count(F.lit(1)).alias("_rows"), F.max(F.regexp_extract("dl_filename", FILE_TIME, 0)).alias("_latest")
     )
     name = _preferred(spellings, NAME_SPELLING, "name_rows")
     address = _preferred(spellings, ADDRESS_SPELLING, "address_rows")

@@ -376,7 +376,7 @@ def _pick(cols: str, rows_name: str) -> str:
 SURVIVORSHIP_SQL = _ALL + f""",
 spellings AS (
   SELECT customer_id, orig_title, orig_fname, orig_lname, orig_mnames, orig_addr_lines, orig_post_code,
-         orig_email_id, count(*) AS n, max(dl_filename) AS latest
+         orig_email_id, count(*) AS n, max(regexp_extract(dl_filename, '[0-9]{{14}}')) AS latest
   FROM details GROUP BY ALL
 )
 SELECT nm.customer_id, orig_title, orig_fname, orig_lname, orig_mnames, name_rows,

@@ -6,7 +6,8 @@
   folder named by ``spark.checkpoint.dir``. Only a local-mode session without
   that setting gets a fresh temporary folder; a cluster must name one.
 * ``broadcast_if_small`` broadcasts a join side only after proving its row
-  count is below a bound, and otherwise leaves the join to a shuffle.
+  count is below a bound, and otherwise leaves the join to a shuffle that can
+  split hot keys.
 """
 
 from __future__ import annotations
@@ -85,6 +86,9 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows."""
+    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
+
+    A larger side is written first: adaptive execution splits a hot key of the other
+    side only where this one isn't an aggregate on the same key."""
     n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if n <= max_rows else reliable_checkpoint(df)

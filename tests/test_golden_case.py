@@ -70,3 +70,12 @@ def test_group_sizes_same_with_hot_split(spark):
     split = with_group_size(names, NAME_PARTS, null_safe=True, hot_rows=1)
     assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
     assert split.where("group_size > 1").count() > 0
+
+
+def test_preferred_spelling_comes_from_the_latest_file(spark):
+    from kinlink.operators import survivorship
+
+    columns = [*survivorship.NAME_SPELLING, *survivorship.ADDRESS_SPELLING, *survivorship.EMAIL_SPELLING]
+    rows = [(1, *["old"] * len(columns), "store_customers_20240101000000.csv"), (1, *["new"] * len(columns), "app_customers_20260101000000.csv")]
+    details = spark.createDataFrame(rows, ["customer_id", *columns, "dl_filename"])
+    assert survivorship.customer_survivorship(details).first()["orig_fname"] == "new"
