@@ -12,9 +12,10 @@ reached over links.
    Equal sets are one candidate, however many documents have them.
 3. Each bucket is a star: its members are compared with its smallest one only.
    Candidates are confirmed on their full sets.
-4. A bucket whose members are still in several groups hides links that don't touch
-   its centre. Members outside its largest group are then compared with the others,
-   so that no link is lost to the stars.
+4. Buckets whose members are still in several groups may hide links that don't touch
+   their centre. Their members are described by what sets them apart from one reference,
+   and those that share a rare part of it are compared, so that no link is lost to the
+   stars and a large group of copies isn't compared pair by pair.
 
 A document without words, or with a NULL text, has an empty set and no links. A row
 without ``doc_id`` takes part in no comparison; it joins documents with an equal set.
@@ -26,7 +27,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
@@ -88,6 +89,8 @@ _SIGNATURE = StructType(
     [StructField("n_shingles", LongType()), StructField("set_id", StringType()), StructField("bands", ArrayType(LongType()))]
 )
 
+_DIFFERENCE = StructType([StructField("src_n", LongType()), StructField("parts", ArrayType(LongType()))])
+
 
 @F.pandas_udf(_SIGNATURE)
 def _signature(texts: pd.Series) -> pd.DataFrame:
@@ -118,35 +121,91 @@ def _may_be_similar(a: Column, b: Column, similarity: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * similarity
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
-    """The rows (``src``, ``dst``) of ``pairs`` whose full sets are similar."""
+def _with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """``pairs`` (``src``, ``dst``) with their texts ``a`` and ``b``."""
     ids = pairs.select(F.col("src").alias("doc_id")).union(pairs.select("dst")).distinct()
     texts = stored(docs.select("doc_id", "text").join(broadcast_if_small(ids), "doc_id", "left_semi"), "candidate-texts")
     side = lambda end, name: texts.select(F.col("doc_id").alias(end), F.col("text").alias(name))
-    both = pairs.join(side("dst", "b"), "dst").join(side("src", "a"), "src")
-    return stored(both.where(_confirmer(similarity)("a", "b")).select("src", "dst"), "near-links")
+    return pairs.join(side("dst", "b"), "dst").join(side("src", "a"), "src")
+
+
+def confirm(pairs: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
+    """The rows (``src``, ``dst``) of ``pairs`` whose full sets are similar."""
+    return stored(_with_texts(pairs, docs).where(_confirmer(similarity)("a", "b")).select("src", "dst"), "near-links")
+
 
+@F.pandas_udf(_DIFFERENCE)
+def _difference(a: pd.Series, b: pd.Series) -> pd.DataFrame:
+    """The size of the first set, and hashes of what only one of the two sets holds."""
+    rows, text, left = [], None, pair_hashes(None)
+    for x, y in zip(a, b):
+        if x != text:
+            text, left = x, pair_hashes(x)
+        rows.append((len(left), np.setxor1d(left, pair_hashes(y), assume_unique=True).view(np.int64)))
+    return pd.DataFrame(rows, columns=["src_n", "parts"])
 
-def _hidden_pairs(buckets: DataFrame, groups: DataFrame, similarity: int) -> DataFrame:
-    """Pairs of bucket members from different groups that no star has compared."""
+
+def _open_members(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members (``dst``) of buckets that still hold several groups, each with a reference (``src``): the
+    root of the largest group in the bucket. ``rest`` marks members outside that group."""
     members = stored(
-        buckets.join(groups.withColumnRenamed("vertex", "id"), "id", "left").withColumn("root", F.coalesce("root", "id")),
+        buckets.join(groups.withColumnRenamed("vertex", "id"), "id", "left").select("band", "id", "n_shingles", F.coalesce("root", "id").alias("root")),
         "bucket-members",
     )
     by_group = members.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"))
     split = stored(
-        by_group.groupBy("band").agg(F.count(F.lit(1)).alias("groups"), F.sum("n").alias("size"), F.max_by("root", F.struct("n", "root")).alias("main"))
-        .where((F.col("groups") > 1) & (F.col("size") > 2)).select("band", "main"),
+        by_group.groupBy("band").agg(F.count(F.lit(1)).alias("groups"), F.sum("n").alias("size"), F.max_by("root", F.struct("n", "root")).alias("src"))
+        .where((F.col("groups") > 1) & (F.col("size") > 2)).select("band", "src"),
         "split-buckets",
     )
-    open_members = members.where(F.col("id") != F.col("centre")).join(split, "band")
-    left = open_members.where(F.col("root") != F.col("main")).select("band", F.col("id").alias("x"), F.col("root").alias("x_root"), F.col("n_shingles").alias("x_n"))
-    met = open_members.join(left, "band").where(
-        (F.col("root") != F.col("x_root"))
-        & ((F.col("root") == F.col("main")) | (F.col("id") < F.col("x")))
-        & _may_be_similar(F.col("n_shingles"), F.col("x_n"), similarity)
+    return (
+        members.join(broadcast_if_small(split), "band").where(F.col("id") != F.col("src"))
+        .groupBy("src", F.col("id").alias("dst")).agg(F.first("root").alias("root"), F.first("n_shingles").alias("n"))
+        .withColumn("rest", F.col("root") != F.col("src"))
+    )
+
+
+def _hidden_pairs(buckets: DataFrame, groups: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
+    """Pairs from different groups that may be similar though no star has compared them.
+
+    Members are described by their difference from the reference. Where two are similar but not both
+    similar to the reference, their differences overlap, and so do the rarest parts of each: similar
+    sets of x and y members differ in ``share * (x + y)`` at most, which bounds how many parts one
+    can have that the other lacks. Only parts up to that bound are joined."""
+    share = (100 - similarity) / (100 + similarity)
+    differing = stored(
+        _with_texts(stored(_open_members(buckets, groups), "open-members"), docs).select("src", "dst", "root", "n", "rest", _difference("a", "b").alias("s"))
+        .select("src", "dst", "root", "n", "rest", "s.*").withColumn("d", F.size("parts"))
+        .withColumn("near", F.col("d") <= share * (F.col("n") + F.col("src_n"))),
+        "differences",
+    )
+    parts = differing.select("src", "dst", "root", "n", "src_n", "rest", "d", "near", F.explode("parts").alias("part"))
+    holders = stored(parts.groupBy("part").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1"), "shared-parts")
+    by_rarity = Window.partitionBy("src", "dst").orderBy(F.coalesce("holders", F.lit(1)), "part")
+    most = F.col("n") * ((100 - similarity) / similarity)  # the other set may be larger
+    ranked = stored(
+        parts.join(broadcast_if_small(holders), "part", "left").withColumn("place", F.row_number().over(by_rarity) - 1)
+        .where(F.col("holders").isNotNull())
+        .where(F.col("place") <= F.when(F.col("near"), (F.col("d") + share * (F.col("n") - F.col("src_n"))) / 2).otherwise(most) + 1e-6)
+        .withColumn("short", F.col("near") | (F.col("place") <= most / 2 + 1e-6)),
+        "rare-parts",
     )
-    return met.select(F.least("id", "x").alias("src"), F.greatest("id", "x").alias("dst")).distinct()
+
+    def met(longer: DataFrame, shorter: DataFrame) -> DataFrame:
+        x, y = longer.alias("x"), shorter.where("short").alias("y")
+        differ = share * (F.col("x.n") + F.col("y.n")) + 1e-6
+        return x.join(
+            y,
+            (F.col("x.src") == F.col("y.src")) & (F.col("x.part") == F.col("y.part")) & (F.col("x.root") != F.col("y.root"))
+            & (F.col("x.d") >= F.col("y.d")) & ~(F.col("x.near") & F.col("y.near"))
+            & (2 * F.col("x.place") <= differ + F.col("x.d") - F.col("y.d"))
+            & (2 * F.col("y.place") <= differ + F.col("y.d") - F.col("x.d"))
+            & _may_be_similar(F.col("x.n"), F.col("y.n"), similarity),
+        ).select(F.least("x.dst", "y.dst").alias("src"), F.greatest("x.dst", "y.dst").alias("dst"))
+
+    to_reference = differing.where(F.col("near") & F.col("rest")).select("src", "dst")
+    rest = ranked.where("rest")
+    return met(rest, ranked).unionByName(met(ranked.where(~F.col("rest")), rest)).unionByName(to_reference).distinct()
 
 
 def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -172,7 +231,7 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     links = confirm(stored(star, "star-pairs"), docs, similarity)
     groups = star_components(links)
 
-    hidden = stored(_hidden_pairs(buckets, groups, similarity), "hidden-pairs")
+    hidden = stored(_hidden_pairs(buckets, groups, docs, similarity), "hidden-pairs")
     if not hidden.isEmpty():
         groups = star_components(links.unionByName(confirm(hidden, docs, similarity)))
 
