@@ -25,9 +25,10 @@ from kinlink.operators.skew import join_with_hot_split
 from kinlink.session import reliable_checkpoint
 
 
-def customer_link_edges(customers: DataFrame) -> DataFrame:
+def customer_link_edges(customers: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """Star edges (``src`` < ``dst``) from each attribute's smallest customer
-    to every other customer holding it."""
+    to every other customer holding it. The holders of a placeholder, more than
+    ``hot_rows``, are joined by a checked broadcast."""
     emails = customers.where(F.col("std_email_id").isNotNull() & (F.col("std_email_id") != "")).select(
         "customer_id", F.lit("E").alias("kind"), F.col("std_email_id").alias("a"), F.lit("").alias("b")
     )
@@ -35,9 +36,13 @@ def customer_link_edges(customers: DataFrame) -> DataFrame:
         "customer_id", F.lit("A").alias("kind"), F.col("std_addr_lines").alias("a"), F.col("std_post_code").alias("b")
     )
     holders = emails.unionByName(addresses)
-    centres = holders.groupBy("kind", "a", "b").agg(F.min("customer_id").alias("src"))
+    centres = reliable_checkpoint(
+        holders.groupBy("kind", "a", "b").agg(F.min("customer_id").alias("src"), F.count(F.lit(1)).alias("_holders"))
+    ).withColumnsRenamed({"kind": "_kind", "a": "_a", "b": "_b"})
+    kwargs = {} if hot_rows is None else {"hot_rows": hot_rows}
+    hot, cold = join_with_hot_split(holders, centres, ["kind", "a", "b"], ["_kind", "_a", "_b"], "_holders", **kwargs)
     return (
-        holders.join(centres, ["kind", "a", "b"])
+        hot.unionByName(cold)
         .where(F.col("customer_id") != F.col("src"))
         .select("src", F.col("customer_id").alias("dst"))
         .distinct()
@@ -113,7 +118,7 @@ def linked_identity_components(customers: DataFrame, hot_rows: int | None = None
     Sizes are attached with the hot-key split too: one component may hold a
     third of all customers."""
     ids = customers.select("customer_id")
-    roots = star_components(customer_link_edges(customers), hot_rows)
+    roots = star_components(customer_link_edges(customers, hot_rows), hot_rows)
     labels = ids.join(roots.withColumnRenamed("vertex", "customer_id"), "customer_id", "left").select(
         "customer_id", F.coalesce("root", "customer_id").alias("component_id")
     )
