@@ -32,8 +32,8 @@ def _vocabulary(name: str) -> str:
 
 
 def find_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For every document, its group of near-duplicates and whether it stays."""
-    return near_duplicates(_table(spark, source_dir, "documents"))
+    """For every document, its group of near-duplicates by word pairs and whether it stays."""
+    return near_duplicates(_table(spark, source_dir, "documents"), length=2)
 
 
 def find_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Near-duplicate documents by MinHash, with confirmed links.
 
-A document's set holds its distinct pairs of neighbouring words (ASCII letters in
-lower case); a single word is a set of one. Documents are linked when their sets
-share ``SIMILARITY`` percent of their union or more, and the groups are what can be
+A document's set holds its distinct shingles, runs of ``SHINGLE`` neighbouring words
+(ASCII letters in lower case); a shorter text is a set of one. Documents are linked when
+their sets share ``SIMILARITY`` percent of their union or more, and the groups are what can be
 reached over links.
 
 1. One-permutation hashing: the range of a hash is cut into bins, and the smallest
@@ -36,6 +36,8 @@ from kinlink.operators.components import star_components
 from kinlink.session import broadcast_if_small
 
 SIMILARITY = 80
+#: Words in a shingle. Fewer make texts look alike that only have scattered words changed.
+SHINGLE = 5
 #: Two sets at the limit miss each other in every band once in ten million pairs.
 BANDS, ROWS = 40, 5
 _BINS = BANDS * ROWS
@@ -50,10 +52,10 @@ def word_list(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
-def word_pairs(text: str | None) -> frozenset:
+def shingles(text: str | None, length: int = SHINGLE) -> frozenset:
     """The set of a text."""
     words = word_list(text)
-    return frozenset(zip(words, words[1:])) if len(words) > 1 else frozenset((w,) for w in words)
+    return frozenset(zip(*(words[k:] for k in range(min(length, len(words))))))
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -61,14 +63,17 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def pair_hashes(text: str | None) -> np.ndarray:
+def shingle_hashes(text: str | None, length: int = SHINGLE) -> np.ndarray:
     """A 64-bit hash of every member of the text's set, in order."""
     words = word_list(text)
     if not words:
         return np.zeros(0, np.uint64)
     h = pd.util.hash_array(np.array(words, object), categorize=False)
-    pairs = h[:-1] * _ODD[-2] + h[1:] * _ODD[-3] if len(h) > 1 else h
-    return np.unique(_mixed(_mixed(pairs)))
+    n = max(1, len(h) - length + 1)
+    joined = h[:n]
+    for k in range(1, min(length, len(h))):
+        joined = joined * _ODD[-2] + h[k : k + n]
+    return np.unique(_mixed(_mixed(joined)))
 
 
 def band_keys(hashes: np.ndarray) -> np.ndarray:
@@ -92,24 +97,27 @@ _SIGNATURE = StructType(
 _DIFFERENCE = StructType([StructField("src_n", LongType()), StructField("parts", ArrayType(LongType()))])
 
 
-@F.pandas_udf(_SIGNATURE)
-def _signature(texts: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text in texts:
-        hashes = pair_hashes(text)
-        n = len(hashes)
-        rows.append((n, hashlib.blake2b(hashes.tobytes(), digest_size=16).hexdigest() if n else None, band_keys(hashes) if n else None))
-    return pd.DataFrame(rows, columns=["n_shingles", "set_id", "bands"])
+def _signature(length: int):
+    @F.pandas_udf(_SIGNATURE)
+    def signature(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            hashes = shingle_hashes(text, length)
+            n = len(hashes)
+            rows.append((n, hashlib.blake2b(hashes.tobytes(), digest_size=16).hexdigest() if n else None, band_keys(hashes) if n else None))
+        return pd.DataFrame(rows, columns=["n_shingles", "set_id", "bands"])
 
+    return signature
 
-def _confirmer(similarity: int):
+
+def _confirmer(similarity: int, length: int):
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
         out, text, left = [], None, frozenset()
         for x, y in zip(a, b):
             if x != text:  # a centre comes with many members in a row
-                text, left = x, word_pairs(x)
-            right = word_pairs(y)
+                text, left = x, shingles(x, length)
+            right = shingles(y, length)
             both = len(left & right)
             out.append(100 * both >= similarity * (len(left) + len(right) - both))
         return pd.Series(out, dtype=bool)
@@ -129,20 +137,24 @@ def _with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return pairs.join(side("dst", "b"), "dst").join(side("src", "a"), "src")
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
+def confirm(pairs: DataFrame, docs: DataFrame, similarity: int, length: int) -> DataFrame:
     """The rows (``src``, ``dst``) of ``pairs`` whose full sets are similar."""
-    return stored(_with_texts(pairs, docs).where(_confirmer(similarity)("a", "b")).select("src", "dst"), "near-links")
+    return stored(_with_texts(pairs, docs).where(_confirmer(similarity, length)("a", "b")).select("src", "dst"), "near-links")
 
 
-@F.pandas_udf(_DIFFERENCE)
-def _difference(a: pd.Series, b: pd.Series) -> pd.DataFrame:
+def _difference(length: int):
     """The size of the first set, and hashes of what only one of the two sets holds."""
-    rows, text, left = [], None, pair_hashes(None)
-    for x, y in zip(a, b):
-        if x != text:
-            text, left = x, pair_hashes(x)
-        rows.append((len(left), np.setxor1d(left, pair_hashes(y), assume_unique=True).view(np.int64)))
-    return pd.DataFrame(rows, columns=["src_n", "parts"])
+
+    @F.pandas_udf(_DIFFERENCE)
+    def difference(a: pd.Series, b: pd.Series) -> pd.DataFrame:
+        rows, text, left = [], None, shingle_hashes(None)
+        for x, y in zip(a, b):
+            if x != text:
+                text, left = x, shingle_hashes(x, length)
+            rows.append((len(left), np.setxor1d(left, shingle_hashes(y, length), assume_unique=True).view(np.int64)))
+        return pd.DataFrame(rows, columns=["src_n", "parts"])
+
+    return difference
 
 
 def _open_members(buckets: DataFrame, groups: DataFrame) -> DataFrame:
@@ -165,7 +177,7 @@ def _open_members(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def _hidden_pairs(buckets: DataFrame, groups: DataFrame, docs: DataFrame, similarity: int) -> DataFrame:
+def _hidden_pairs(buckets: DataFrame, groups: DataFrame, docs: DataFrame, similarity: int, length: int) -> DataFrame:
     """Pairs from different groups that may be similar though no star has compared them.
 
     Members are described by their difference from the reference. Where two are similar but not both
@@ -174,7 +186,7 @@ def _hidden_pairs(buckets: DataFrame, groups: DataFrame, docs: DataFrame, simila
     can have that the other lacks. Only parts up to that bound are joined."""
     share = (100 - similarity) / (100 + similarity)
     differing = stored(
-        _with_texts(stored(_open_members(buckets, groups), "open-members"), docs).select("src", "dst", "root", "n", "rest", _difference("a", "b").alias("s"))
+        _with_texts(stored(_open_members(buckets, groups), "open-members"), docs).select("src", "dst", "root", "n", "rest", _difference(length)("a", "b").alias("s"))
         .select("src", "dst", "root", "n", "rest", "s.*").withColumn("d", F.size("parts"))
         .withColumn("near", F.col("d") <= share * (F.col("n") + F.col("src_n"))),
         "differences",
@@ -208,10 +220,10 @@ def _hidden_pairs(buckets: DataFrame, groups: DataFrame, docs: DataFrame, simila
     return met(rest, ranked).unionByName(met(ranked.where(~F.col("rest")), rest)).unionByName(to_reference).distinct()
 
 
-def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, length: int = SHINGLE) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` (smallest ``doc_id`` of its group) and
-    ``kept`` (it is that one)."""
-    signed = stored(docs.select("doc_id", _signature("text").alias("s")).select("doc_id", "s.*"), "signatures")
+    ``kept`` (it is that one). ``length`` is the number of words in a shingle."""
+    signed = stored(docs.select("doc_id", _signature(length)("text").alias("s")).select("doc_id", "s.*"), "signatures")
     rows = signed.select("doc_id", "n_shingles", "set_id")
     sets = stored(
         signed.where(F.col("n_shingles") > 0).groupBy("set_id", "n_shingles")
@@ -228,12 +240,12 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     star = buckets.where(
         (F.col("id") != F.col("centre")) & _may_be_similar(F.col("n_shingles"), F.col("centre_n"), similarity)
     ).select(F.col("centre").alias("src"), F.col("id").alias("dst")).distinct()
-    links = confirm(stored(star, "star-pairs"), docs, similarity)
+    links = confirm(stored(star, "star-pairs"), docs, similarity, length)
     groups = star_components(links)
 
-    hidden = stored(_hidden_pairs(buckets, groups, docs, similarity), "hidden-pairs")
+    hidden = stored(_hidden_pairs(buckets, groups, docs, similarity, length), "hidden-pairs")
     if not hidden.isEmpty():
-        groups = star_components(links.unionByName(confirm(hidden, docs, similarity)))
+        groups = star_components(links.unionByName(confirm(hidden, docs, similarity, length)))
 
     of_set = stored(
         sets.join(groups.withColumnRenamed("vertex", "id"), "id", "left").select("set_id", F.coalesce("root", "id").alias("component_id")),
@@ -244,7 +256,7 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     return found.unionByName(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, length: int = SHINGLE) -> DataFrame:
     """``docs`` with one document of each group, with all columns."""
-    lost = near_duplicates(docs, similarity).where(~F.col("kept") & F.col("doc_id").isNotNull()).select("doc_id").distinct()
+    lost = near_duplicates(docs, similarity, length).where(~F.col("kept") & F.col("doc_id").isNotNull()).select("doc_id").distinct()
     return docs.join(broadcast_if_small(stored(lost, "near-copies")), "doc_id", "left_anti").select(*docs.columns)
