@@ -5,8 +5,9 @@ is a candidate: a window slides over it, its character counts change by one
 character in and one out, and the Shannon entropy that follows from the counts is
 held against the limit of the run's character class (hexadecimal, letters and
 digits, or all of base64). Windows above it that touch become one span of kind
-``entropy``. Candidates on the allow-list (UUIDs, web addresses, digests named as
-such, words joined by marks) are left alone, as are runs inside a known format.
+``entropy``. Candidates on the allow-list (UUIDs, hosts and paths of web addresses,
+digests named as such, words joined by marks) are left alone, as are runs inside a
+known format. The user part and the query string of an address are scanned.
 
 Spans are in code points, the end exclusive. A NULL text counts as empty.
 """
@@ -39,8 +40,18 @@ CLASSES = ((re.compile(r"[0-9a-fA-F]+"), 3.1), (re.compile(r"[A-Za-z0-9]+"), 3.8
 ALLOWED = re.compile(
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[a-z]+([/_=+-]+[A-Za-z]?[a-z]*)*|[A-Z]?[a-z]+|[A-Z_=-]+|[0-9/+_=-]+"
 )
-#: Just before a candidate: it is a part of an address, or a digest said to be one.
-ALLOWED_BEFORE = re.compile(r"(https?://\S*|(sha(1|256|384|512)|md5|integrity)[:=-]\s*[\"']?)$", re.IGNORECASE)
+#: What ends a web address.
+_ENDS = r"""\s"'`,;<>()\[\]{}|\\"""
+#: Just before a candidate: it is in an address, before any query string, or a digest said to be one.
+ALLOWED_BEFORE = re.compile(
+    rf"""(https?://[^{_ENDS}?]*|(sha(1|256|384|512)|md5|integrity)[:=-]\s*["']?)$""", re.IGNORECASE
+)
+#: Just before a candidate in a query string, and the name that it may begin with.
+QUERY_BEFORE = re.compile(rf"https?://[^{_ENDS}?]*\?[^{_ENDS}]*$", re.IGNORECASE)
+QUERY_NAME = re.compile(r"[A-Za-z0-9_-]+=")
+#: Just before and after a candidate in the user part of an address.
+USER_BEFORE = re.compile(rf"https?://[^{_ENDS}/?#@]*$", re.IGNORECASE)
+USER_AFTER = re.compile(rf"[^{_ENDS}/?#@]*@")
 
 _BITS = [0.0] + [n / WINDOW * math.log2(n / WINDOW) for n in range(1, WINDOW + 1)]
 
@@ -66,6 +77,23 @@ def entropy_windows(run: str, limit: float) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def _value_start(text: str, start: int, end: int) -> int:
+    """Where the value begins in a candidate of the form ``name=value`` in a query string."""
+    name = QUERY_NAME.match(text, start, end)
+    named = name and end - name.end() >= WINDOW and QUERY_BEFORE.search(text, max(0, start - 200), start)
+    return name.end() if named else start
+
+
+def _allowed(text: str, start: int, end: int) -> bool:
+    """Whether the candidate at ``start`` is on the allow-list."""
+    if ALLOWED.fullmatch(text, start, end):
+        return True
+    least = max(0, start - 200)
+    if not ALLOWED_BEFORE.search(text, least, start):
+        return False
+    return "/" in text[start:end] or not (USER_AFTER.match(text, end) and USER_BEFORE.search(text, least, start))
+
+
 def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret, by start and then in the order of ``KINDS``."""
     text, found = text or "", []
@@ -80,9 +108,11 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     for m in runs:
         if any(a < m.end() and m.start() < b for a, b, _ in known):
             continue
-        if not ALLOWED.fullmatch(m[0]) and not ALLOWED_BEFORE.search(text, max(0, m.start() - 200), m.start()):
-            limit = next(bits for members, bits in CLASSES if members.fullmatch(m[0]) or not members.pattern)
-            found += [(m.start() + a, m.start() + b, "entropy") for a, b in entropy_windows(m[0], limit)]
+        start = _value_start(text, *m.span())
+        if not _allowed(text, start, m.end()):
+            run = text[start : m.end()]
+            limit = next(bits for members, bits in CLASSES if members.fullmatch(run) or not members.pattern)
+            found += [(start + a, start + b, "entropy") for a, b in entropy_windows(run, limit)]
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2]), x[1]))
 
 
