@@ -4,8 +4,9 @@ Every paragraph passes points to its ancestors, one and one more for each comma
 and each hundred characters (three at most): all to its container, half to the
 next element up, a third of that to the one above, and so on. An element's points
 are discounted by the share of its text that lies in links. The element with the
-most points is the main container; it is kept with those of its siblings that read
-like a part of the article, or with the whole ``article`` element around it.
+most points is the main container; it is kept with those of its siblings that hold
+paragraphs and few links, however long it is itself, or with the whole ``article``
+element around it.
 
 Menus, page headers, footers, sidebars, notices, adverts, forms, scripts, styles
 and reader comments are left out from the start, by element, role or name. A page
@@ -132,6 +133,7 @@ def main_text(html: str | None) -> str:
         return ""
     parent, tag = page.parent, page.tag
     points, size, linked = ([0.0] * len(tag) for _ in range(3))
+    prose = [name in PARAGRAPHS for name in tag]
     homes = []
     for at, text, links in blocks:
         while tag[at] in INLINE:
@@ -148,6 +150,7 @@ def main_text(html: str | None) -> str:
     for at in range(len(tag) - 1, 0, -1):  # children come after their parents
         size[parent[at]] += size[at]
         linked[parent[at]] += linked[at]
+        prose[parent[at]] |= prose[at] and size[at] > 0
     score = [p * (1 - k / n) if n else 0.0 for p, k, n in zip(points, linked, size)]
     best = max(range(len(score)), key=lambda i: (score[i], -i))
 
@@ -157,8 +160,9 @@ def main_text(html: str | None) -> str:
     if around > 0:
         kept = {around}
     else:
-        least = max(2.0, score[best] / 5)
-        reads_on = lambda i: score[i] >= least or (tag[i] in PARAGRAPHS and size[i] and linked[i] < size[i] / 4)
+        # Only a section that is mostly links is held against the length of the main container.
+        least = lambda i: 2.0 if linked[i] < size[i] / 2 else max(2.0, score[best] / 5)
+        reads_on = lambda i: score[i] >= least(i) or (prose[i] and linked[i] < size[i] / 4)
         kept = {best} | {i for i in range(1, len(tag)) if best > 0 and parent[i] == parent[best] and reads_on(i)}
     inside = [0 in kept]
     for at in range(1, len(tag)):
