@@ -74,6 +74,11 @@ class TreeModel:
     threshold: np.ndarray
     value: np.ndarray
 
+    @property
+    def tells_apart(self) -> bool:
+        """Whether any tree splits; otherwise all documents have one score."""
+        return bool(np.isfinite(self.threshold).any())
+
     def score(self, x: np.ndarray) -> np.ndarray:
         """The probability of a good document for every row of ``x``."""
         total, rows = np.full(len(x), self.base), np.arange(len(x))
@@ -178,7 +183,10 @@ def quality_scores(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS)
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
-    """The rows of ``docs`` that the classifier does not reject, with all their columns."""
+    """The rows of ``docs`` that the classifier does not reject, with all their columns. Every row
+    stays when there are no labels, or too few or too equal ones to tell documents apart."""
     model = train_quality_model(docs, labels, max_rows)
+    if not model.tells_apart:
+        return docs
     rows = docs.select(F.struct("*").alias("doc"), "text")
     return score_quality(rows, model, ("doc",)).where(F.col("score") >= THRESHOLD).select("doc.*")
