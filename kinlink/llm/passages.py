@@ -7,7 +7,9 @@ a smaller ``doc_id`` is removed. Strings are judged on the texts as they come.
    least hash of the short grams in it. Neighbouring strings with one key are a run.
    Equal strings have equal keys, so a key found in one document only needs no more.
 2. The runs of all other keys are dealt to shards by key; a pack sends equal runs once.
-   Where runs with one key differ, the shard sorts their suffixes by induced sorting.
+   A key with more than ``MOST_RUNS`` of them, as at the edges of a passage that very many
+   documents have, is crowded: its strings are dealt one by one, by a hash of the whole
+   string, and a pack sends equal strings once. Where runs with one key differ, the shard sorts their suffixes by induced sorting.
    Strings with a common prefix of ``LENGTH`` bytes lie side by side there, and their
    least ``doc_id`` goes back to the packs.
 3. A pack removes what is covered, byte by byte.
@@ -34,6 +36,8 @@ GRAM = 16
 PACK_BYTES = 4 << 20
 #: Texts per bucket of keys and per shard, in bytes; and the least number of either.
 BUCKET_BYTES, SHARD_BYTES, LEAST_PARTS = 16 << 20, 2 << 20, 256
+#: Runs of one key that may meet in a shard. Packs report how many they have from FEW_RUNS on.
+MOST_RUNS, FEW_RUNS = SHARD_BYTES >> 7, 4
 #: Stands for a missing doc_id, and for a string that no other document has.
 NONE = 2**63 - 1
 _SLICE = 1 << 20
@@ -83,6 +87,12 @@ class Pack:
         whole = at + LENGTH <= self.ends[doc]
         return at[whole], np.diff(np.append(at, n))[whole], keys[at[whole]], doc[whole]
 
+    def strings(self, at: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of every string in some runs, and the first place of an equal one."""
+        places, first = np.repeat(at, sizes) + _steps(sizes), {}
+        same = (first.setdefault(self.text[i : i + LENGTH], i) for i in places.tolist())
+        return places, np.fromiter(same, np.int64, len(places))
+
 
 def _joined(arrays: pd.Series, kind: type = np.int64) -> np.ndarray:
     return np.concatenate([np.zeros(0, kind), *arrays])
@@ -103,20 +113,36 @@ def _steps(sizes: np.ndarray) -> np.ndarray:
 
 def _send_keys(buckets: int):
     def send(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = np.unique(Pack(rows).runs()[2])
-        out = [(bucket, rows["pack"].iloc[0], keys[at]) for bucket, at in _dealt(keys, buckets)]
-        return pd.DataFrame(out, columns=["bucket", "pack", "keys"])
+        pack = Pack(rows)
+        at, strings, all_keys, _ = pack.runs()
+        keys, count = np.unique(all_keys, return_counts=True)
+        often = keys[count >= FEW_RUNS]
+        again = np.flatnonzero(np.isin(all_keys, often))
+        ends = at[again] + strings[again] + LENGTH - 1
+        differing = {pack.text[a:b]: k for a, b, k in zip(at[again].tolist(), ends.tolist(), np.searchsorted(keys, all_keys[again]).tolist())}
+        count = np.bincount(np.fromiter(differing.values(), np.int64, len(differing)), minlength=len(keys))
+        out = []
+        for bucket, own in _dealt(keys, buckets):
+            many = own[count[own] >= FEW_RUNS]
+            out.append((bucket, rows["pack"].iloc[0], keys[own], keys[many], count[many]))
+        return pd.DataFrame(out, columns=["bucket", "pack", "keys", "many", "runs"])
 
     return send
 
 
-def _keys_of_several(rows: pd.DataFrame) -> pd.DataFrame:
-    """For each pack, those of its keys that another pack has too."""
-    keys = _joined(rows["keys"])
-    known, count = np.unique(keys, return_counts=True)
-    several = known[count > 1]
-    found = [keys[np.isin(keys, several, assume_unique=True)] for keys in rows["keys"]]
-    return pd.DataFrame({"pack": rows["pack"], "keys": found})
+def _keys_of_several(most_runs: int):
+    def find(rows: pd.DataFrame) -> pd.DataFrame:
+        """For each pack, those of its keys that another pack has too, and which of them are crowded."""
+        keys = _joined(rows["keys"])
+        known, count = np.unique(keys, return_counts=True)
+        several = known[count > 1]
+        runs = count + np.bincount(np.searchsorted(known, _joined(rows["many"])), _joined(rows["runs"]) - 1, len(known))
+        crowded = known[(count > 1) & (runs > most_runs)]
+        own = lambda some: [keys[np.isin(keys, some, assume_unique=True)] for keys in rows["keys"]]
+        none = [np.zeros(0, np.int64)] * len(rows)
+        return pd.DataFrame({"pack": rows["pack"], "keys": own(several), "crowded": own(crowded) if len(crowded) else none})
+
+    return find
 
 
 def _send_runs(shards: int):
@@ -136,9 +162,21 @@ def _send_runs(shards: int):
             if least[i] < least[known]:
                 least[known] = least[i]
         runs, texts = np.fromiter(first.values(), np.int64, len(first)), list(first)
+        dealt, at, strings, least = keys[runs], at[runs], strings[runs], least[runs]
+        alone = np.isin(dealt, _joined(shared["crowded"]))
+        if alone.any():
+            places, same = pack.strings(at[alone], strings[alone])
+            places = places[places == same]
+            split = [pack.text[i : i + LENGTH] for i in places.tolist()]
+            texts = [texts[i] for i in np.flatnonzero(~alone).tolist()] + split
+            dealt = np.append(dealt[~alone], pd.util.hash_array(np.array(split, object), categorize=False).view(np.int64))
+            at = np.append(at[~alone], ~places)  # below zero: a string of a crowded key
+            strings = np.append(strings[~alone], np.ones(len(places), np.int64))
+            # Documents are in the order of their ids, so the first one with a string is the least.
+            least = np.append(least[~alone], pack.ids[np.searchsorted(pack.ends, places, side="right")])
         out = [
-            (shard, rows["pack"].iloc[0], at[runs[own]], strings[runs[own]], least[runs[own]], b"".join([texts[i] for i in own.tolist()]))
-            for shard, own in _dealt(keys[runs], shards)
+            (shard, rows["pack"].iloc[0], at[own], strings[own], least[own], b"".join([texts[i] for i in own.tolist()]))
+            for shard, own in _dealt(dealt, shards)
         ]
         return pd.DataFrame(out, columns=columns)
 
@@ -178,9 +216,11 @@ def _least_documents(rows: pd.DataFrame) -> pd.DataFrame:
     lengths = np.array([len(x) for x in place], np.int64)
     starts, owner = lengths.cumsum() - lengths, np.repeat(np.array(least, np.int64), lengths)
     _, which, count = np.unique(string_keys(data)[starts], return_inverse=True, return_counts=True)
-    differ = np.repeat(count[which] > 1, lengths)
+    # Single strings that differ have nothing in common.
+    compared = (count > 1) & (np.bincount(which, lengths > LENGTH) > 0)
+    differ = np.repeat(compared[which], lengths)
     if differ.any():
-        owner[differ] = _least_by_prefix(data[differ], owner[differ], lengths[count[which] > 1])
+        owner[differ] = _least_by_prefix(data[differ], owner[differ], lengths[compared[which]])
 
     out = []
     for pack, at, sizes, own in zip(rows["pack"], rows["at"], rows["size"], places):
@@ -198,8 +238,9 @@ def _remove(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
     pack = Pack(rows)
     n = len(pack.data)
     least = np.full(n, NONE, np.int64)
-    sizes = _joined(found["size"])
-    least[np.repeat(_joined(found["at"]), sizes) + _steps(sizes)] = np.repeat(_joined(found["least"]), sizes)
+    sizes, places = _joined(found["size"]), _joined(found["at"])
+    single = ~places[places < 0]
+    least[np.repeat(np.where(places < 0, ~places, places), sizes) + _steps(sizes)] = np.repeat(_joined(found["least"]), sizes)
     # Equal runs were sent once; the first of them has the answer for all.
     at, strings, keys, _ = pack.runs()
     _, which, count = np.unique(keys, return_inverse=True, return_counts=True)
@@ -209,6 +250,10 @@ def _remove(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         known = first.setdefault(pack.text[start : start + size + LENGTH - 1], start)
         if known != start:
             least[start : start + size] = least[known : known + size]
+    if len(single):
+        crowded = np.isin(keys, keys[np.searchsorted(at, single, side="right") - 1])
+        places, same = pack.strings(at[crowded], strings[crowded])
+        least[places] = least[same]
 
     gone = np.flatnonzero(least < np.repeat(pack.ids, pack.sizes))
     change = np.bincount(gone, minlength=n + 1) - np.bincount(gone + LENGTH, minlength=n + 1)
@@ -223,20 +268,20 @@ def _remove(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, pack_bytes: int = PACK_BYTES, most_runs: int = MOST_RUNS) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes)
-    and ``kept`` (the bytes that stay)."""
+    and ``kept`` (the bytes that stay). The result doesn't depend on ``pack_bytes`` and ``most_runs``."""
     text = whole_text(F.col("text"))
     total = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
     parts = lambda size: max(LEAST_PARTS, total // size)
     # All three steps read the same shuffled packs, so that texts are moved once.
     packs = docs.select(
-        F.pmod(F.xxhash64("doc_id", text), F.lit(total // PACK_BYTES + 1)).alias("pack"),
+        F.pmod(F.xxhash64("doc_id", text), F.lit(total // pack_bytes + 1)).alias("pack"),
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NONE)).alias("id"),
         text.alias("text"),
     ).groupBy("pack")
-    keys = packs.applyInPandas(_send_keys(parts(BUCKET_BYTES)), "bucket long, pack long, keys array<long>")
-    shared = keys.groupBy("bucket").applyInPandas(_keys_of_several, "pack long, keys array<long>")
+    keys = packs.applyInPandas(_send_keys(parts(BUCKET_BYTES)), "bucket long, pack long, keys array<long>, many array<long>, runs array<long>")
+    shared = keys.groupBy("bucket").applyInPandas(_keys_of_several(most_runs), "pack long, keys array<long>, crowded array<long>")
     runs = packs.cogroup(shared.groupBy("pack")).applyInPandas(
         _send_runs(parts(SHARD_BYTES)), "shard long, pack long, at array<int>, size array<int>, least array<long>, text binary"
     )
