@@ -5,7 +5,9 @@ into blocks of equal size. The mix is a row of slots of one block each. The
 van der Corput point of a slot, looked up in the cumulative target weights, names
 the slot's source, so that every stretch of the schedule holds each source in
 nearly its share; the k-th slot of a source takes its k-th block, starting over
-after the last one. No block is taken more than ``MAX_REPEATS`` times.
+after the last one. Slots beyond a source's target take nothing, closing slots add
+what is missing, and the last one takes a part of its block, so that every source
+meets its target to the word. No block is taken more than ``MAX_REPEATS`` times.
 
 Sources are ordered by code point, NULL last, and weigh ``WEIGHTS`` in turn. A
 target never exceeds ``MAX_REPEATS`` times its source's words; what is above is
@@ -86,8 +88,13 @@ def running_total(rows: DataFrame, group: str, bucket: str, order: Sequence[str]
     )
 
 
+def _block_start(block_no: Column, block: float) -> Column:
+    return F.ceil(block_no * block)
+
+
 def slot_schedule(targets: DataFrame, bits: int, block: float) -> DataFrame:
-    """``slot``, ``source_no``, ``block_no`` and ``repeat`` of a schedule of 2^bits slots."""
+    """``slot``, ``source_no``, ``block_no``, ``words`` (taken from the start of the block) and ``whole`` (these
+    are all of it) of a schedule of 2^bits slots and the closing ones, whose ``slot`` is NULL."""
     spark = targets.sparkSession
     bits_reversed = F.conv(F.reverse(F.lpad(F.bin("slot"), bits, "0")), 2, 10).cast("double")
     slots = spark.range(2**bits).select(
@@ -97,20 +104,41 @@ def slot_schedule(targets: DataFrame, bits: int, block: float) -> DataFrame:
         targets.withColumn("high", F.coalesce(F.lead("low").over(Window.orderBy("source_no")), F.lit(1.0)))
         .where(F.col("high") > F.col("low"))
         .withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * CELLS), F.floor(F.col("high") * CELLS))))
-        .select("cell", "source_no", "low", "high", F.ceil(F.col("source_size") / block).alias("blocks"))
+        .select("cell", "source_no", "low", "high")
     )
     placed = (
         slots.join(parts, "cell")
         .where((F.col("point") >= F.col("low")) & (F.col("point") < F.col("high")))
-        .select("slot", "source_no", "blocks", F.shiftright("slot", max(0, bits - BUCKET_BITS)).alias("stretch"))
+        .select("slot", "source_no", F.shiftright("slot", max(0, bits - BUCKET_BITS)).alias("stretch"))
     )
-    ranked = running_total(placed, "source_no", "stretch", ["slot"], F.lit(1), "rank")
-    return ranked.select(
-        "slot",
+    ranked = stored(
+        running_total(placed, "source_no", "stretch", ["slot"], F.lit(1), "rank").select("slot", "source_no", F.col("rank").cast("bigint").alias("rank")),
+        "ranked-slots",
+    )
+    size, wanted, blocks = F.col("source_size"), F.col("wanted"), F.col("blocks")
+    sources = targets.where(size > 0).select(
         "source_no",
-        (F.col("rank") % F.col("blocks")).alias("block_no"),
-        F.floor(F.col("rank") / F.col("blocks")).alias("repeat"),
-    ).where(F.col("repeat") < MAX_REPEATS)
+        "source_size",
+        F.least(F.round("target").cast("bigint"), size * MAX_REPEATS).alias("wanted"),
+        F.ceil(size / block).alias("blocks"),
+    )
+    last = F.floor((wanted - 1) / size) * blocks + F.floor((wanted - 1) % size / block)
+    closing = (
+        sources.join(ranked.groupBy("source_no").agg(F.count(F.lit(1)).alias("slots")), "source_no", "left")
+        .withColumn("slots", F.coalesce("slots", F.lit(0)))
+        .where((wanted > 0) & (F.col("slots") <= last))
+        .select(F.lit(None).cast("bigint").alias("slot"), "source_no", F.explode(F.sequence(F.col("slots"), last)).alias("rank"))
+    )
+    start = _block_start(F.col("block_no"), block)
+    return (
+        ranked.unionByName(closing)
+        .join(F.broadcast(sources), "source_no")
+        .withColumn("block_no", F.col("rank") % blocks)
+        .withColumn("full", F.least(size, _block_start(F.col("block_no") + 1, block)) - start)
+        .withColumn("words", F.least("full", wanted - F.floor(F.col("rank") / blocks) * size - start))
+        .where(F.col("words") > 0)
+        .select("slot", "source_no", "block_no", "words", (F.col("words") == F.col("full")).alias("whole"))
+    )
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: float = SHARE) -> DataFrame:
@@ -131,26 +159,29 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: float
     bits = max(MIN_SLOT_BITS, (rows - 1).bit_length())
     block = max(total * share, 1.0) / 2**bits
 
-    taken = slot_schedule(targets, bits, block).groupBy("source_no", "block_no").agg(F.count(F.lit(1)).alias("times"))
+    taken = slot_schedule(targets, bits, block).groupBy("source_no", "block_no").agg(
+        F.count_if("whole").alias("times"), F.coalesce(F.max(F.when(~F.col("whole"), F.col("words"))), F.lit(0)).alias("part")
+    )
     named = sizes.join(targets.select(F.col("source").alias("_source"), "source_no"), F.col("source").eqNullSafe(F.col("_source")))
     placed = running_total(
         named.drop("_source").withColumn("bucket", F.shiftrightunsigned("place", 64 - BUCKET_BITS)),
         "source_no", "bucket", ["place", "doc_id", "row"], F.col("size"), "start",
     ).withColumn("end", F.col("start") + F.col("size"))
-    edge = lambda n: F.ceil(n * block)
     pieces = placed.withColumn(
         "block_no",
         F.explode_outer(
             F.when(F.col("size") > 0, F.sequence(F.floor(F.col("start") / block), F.floor((F.col("end") - 1) / block)))
         ),
     )
-    overlap = F.least("end", edge(F.col("block_no") + 1)) - F.greatest("start", edge(F.col("block_no")))
+    first = _block_start(F.col("block_no"), block)
+    until = lambda end: F.greatest(F.lit(0), F.least("end", end) - F.greatest("start", first))
+    words_taken = until(_block_start(F.col("block_no") + 1, block)) * F.col("times") + until(first + F.col("part"))
     per_row = (
         pieces.join(taken, ["source_no", "block_no"], "left")
         .groupBy("row")
         .agg(
             *[F.first(c).alias(c) for c in ("doc_id", "source_no", "size")],
-            F.coalesce(F.sum(overlap * F.col("times")), F.lit(0)).cast("bigint").alias("taken"),
+            F.coalesce(F.sum(words_taken), F.lit(0)).cast("bigint").alias("taken"),
         )
     )
     return per_row.join(targets, "source_no").select("doc_id", "size", "source_size", "target", "taken", "source")
