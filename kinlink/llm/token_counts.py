@@ -1,7 +1,7 @@
-"""Token counts of whole texts, without the tokens.
+"""Token counts of whole texts; tokens are listed for single new words only.
 
 A tokenizer file (byte-level BPE in JSON) is compiled into the transducer of
-``transducer``, whose arcs count the tokens they write. A long text is cut into
+``transducer``, which encodes each new word once; the length of the result is kept. A long text is cut into
 chunks of fixed size. What a chunk does depends on the state in which it is
 entered, that is on the piece left open before it; but only up to the first blank
 after a visible character, where every piece ends. A chunk's state map is
