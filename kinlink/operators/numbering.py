@@ -19,18 +19,20 @@ from kinlink.session import reliable_checkpoint
 
 
 def assign_gap_free_ids(df: DataFrame, order_cols: Sequence[str], id_col: str = "customer_id",
-                        start: int = 1, num_partitions: int | None = None) -> DataFrame:
+                        start: int = 1, num_partitions: int | None = None,
+                        keep: Sequence[str] | None = None) -> DataFrame:
     """Prepend ``id_col`` numbering the rows ``start, start+1, ...`` ascending by
     ``order_cols`` (NULLs first, code-point order). Rows must be distinct on
-    ``order_cols`` for the numbering to be independent of input order."""
+    ``order_cols`` for the numbering to be independent of input order. Only the
+    columns ``keep`` (default: all) are stored and returned with the ID."""
     spark = df.sparkSession
     n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() for c in order_cols]
+    kept = df.columns if keep is None else keep
     laid_out = (
         df.repartitionByRange(n_parts, *order)
         .sortWithinPartitions(*order)
-        .withColumn("_kl_part", F.spark_partition_id())
-        .withColumn("_kl_pos", F.monotonically_increasing_id())
+        .select(*kept, F.spark_partition_id().alias("_kl_part"), F.monotonically_increasing_id().alias("_kl_pos"))
     )
     laid_out = reliable_checkpoint(laid_out)
     # One row per partition: small by construction, so a global window and a
@@ -43,4 +45,4 @@ def assign_gap_free_ids(df: DataFrame, order_cols: Sequence[str], id_col: str =
         "_kl_part", "_kl_first", (F.sum("_kl_n").over(running) - F.col("_kl_n")).alias("_kl_before")
     )
     new_id = (F.lit(start) + F.col("_kl_before") + F.col("_kl_pos") - F.col("_kl_first")).cast("bigint")
-    return laid_out.join(F.broadcast(offsets), "_kl_part").select(new_id.alias(id_col), *df.columns)
+    return laid_out.join(F.broadcast(offsets), "_kl_part").select(new_id.alias(id_col), *kept)
