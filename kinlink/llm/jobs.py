@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinlink.llm.bpe import round_trip
+from kinlink.llm.decontamination import benchmark_overlaps
 from kinlink.llm.exact_dedup import exact_duplicates
 from kinlink.llm.html_text import extract_main_text
 from kinlink.llm.line_rules import line_quality
 from kinlink.llm.near_dedup import near_duplicates
 from kinlink.llm.passages import remove_repeated_passages
+from kinlink.llm.prefix_trie import prefix_trie
 from kinlink.llm.quality_model import quality_scores
 from kinlink.llm.secret_scan import scan_secrets
 from kinlink.llm.source_mixing import mix_sources
 from kinlink.llm.token_counts import count_tokens
+from kinlink.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -80,3 +83,18 @@ def count_document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """The article of every web page."""
     return extract_main_text(_table(spark, source_dir, "pages"))
+
+
+def map_conversation_prefixes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct beginning of conversations, who shares it, and the text that sharing it saves."""
+    return prefix_trie(_table(spark, source_dir, "conversations"))
+
+
+def whiten_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The leading uncorrelated components of every embedding, at unit variance."""
+    return whiten(_table(spark, source_dir, "embeddings"))
+
+
+def find_benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document stands in benchmark items, and in which."""
+    return benchmark_overlaps(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
