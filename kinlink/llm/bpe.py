@@ -20,7 +20,9 @@ from array import array
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +34,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 MAX_WORDS = 250_000
 #: Tokens that are decoded together.
 CHUNK = 8192
+#: Tokens after which a batch of encoded texts is passed on.
+BATCH_TOKENS = 1_000_000
 
 _WIDE_GAP, _GAP = re.compile(r"\s "), re.compile(r"(?<!\s) ")
 
@@ -86,17 +90,29 @@ class Codec:
             yield utf8.decode(self.decode_bytes(ids[i : i + CHUNK]), final=i + CHUNK >= len(ids))
 
 
+def _id_lists(lists: list[array]) -> pa.Array:
+    """Lists of ids as one Arrow column, without an object per id."""
+    ends = np.cumsum([0, *map(len, lists)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(lists), np.int32))
+
+
 def encode_texts(docs: DataFrame, rank_path: str, pattern: str = PATTERN) -> DataFrame:
     """Per row of ``docs``: ``doc_id`` and ``ids`` (array<int>)."""
     ranks = docs.sparkSession.sparkContext.broadcast(Path(rank_path).read_bytes())
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(ranks.value, pattern)
-        for texts in batches:
-            yield pd.Series([codec.encode(text or "").tolist() for text in texts])
-
-    return docs.select("doc_id", encode("text").alias("ids"))
+        for batch in batches:
+            start, lists, size = 0, [], 0
+            for at, text in enumerate(batch["text"], 1):
+                lists.append(codec.encode(text.as_py() or ""))
+                size += len(lists[-1])
+                if size >= BATCH_TOKENS or at == len(batch):
+                    yield pa.RecordBatch.from_arrays([batch["doc_id"][start:at], _id_lists(lists)], ["doc_id", "ids"])
+                    start, lists, size = at, [], 0
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>")
 
 
 def round_trip(docs: DataFrame, rank_path: str, pattern: str = PATTERN) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
 
 import pandas as pd
@@ -38,20 +38,17 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 #: Class of a run, with the least bits per character that a window of it must hold.
 CLASSES = ((re.compile(r"[0-9a-fA-F]+"), 3.1), (re.compile(r"[A-Za-z0-9]+"), 3.8), (re.compile(r""), 3.9))
 ALLOWED = re.compile(
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[a-z]+([/_=+-]+[A-Za-z]?[a-z]*)*|[A-Z]?[a-z]+|[A-Z_=-]+|[0-9/+_=-]+"
+    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[a-z]+([/_=+-]+[A-Za-z][a-z]*)*[/_=+-]*|[A-Z]?[a-z]+|[A-Z_=-]+|[0-9/+_=-]+"
 )
-#: What ends a web address.
+#: What ends a web address, besides the start of another one.
 _ENDS = r"""\s"'`,;<>()\[\]{}|\\"""
-#: Just before a candidate: it is in an address, before any query string, or a digest said to be one.
-ALLOWED_BEFORE = re.compile(
-    rf"""(https?://[^{_ENDS}?]*|(sha(1|256|384|512)|md5|integrity)[:=-]\s*["']?)$""", re.IGNORECASE
+ADDRESS = re.compile(
+    rf"https?://(?P<user>[^{_ENDS}/?#@]*@)?((?!https?://)[^{_ENDS}?])*(?P<query>\?((?!https?://)[^{_ENDS}])*)?", re.IGNORECASE
 )
-#: Just before a candidate in a query string, and the name that it may begin with.
-QUERY_BEFORE = re.compile(rf"https?://[^{_ENDS}?]*\?[^{_ENDS}]*$", re.IGNORECASE)
+#: The name that a candidate in a query string may begin with.
 QUERY_NAME = re.compile(r"[A-Za-z0-9_-]+=")
-#: Just before and after a candidate in the user part of an address.
-USER_BEFORE = re.compile(rf"https?://[^{_ENDS}/?#@]*$", re.IGNORECASE)
-USER_AFTER = re.compile(rf"[^{_ENDS}/?#@]*@")
+#: What stands just before a digest that is said to be one.
+DIGEST_NAME = re.compile(r"""(sha(1|256|384|512)|md5|integrity)[:=-]\s*["']?""", re.IGNORECASE)
 
 _BITS = [0.0] + [n / WINDOW * math.log2(n / WINDOW) for n in range(1, WINDOW + 1)]
 
@@ -77,21 +74,29 @@ def entropy_windows(run: str, limit: float) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
-def _value_start(text: str, start: int, end: int) -> int:
-    """Where the value begins in a candidate of the form ``name=value`` in a query string."""
-    name = QUERY_NAME.match(text, start, end)
-    named = name and end - name.end() >= WINDOW and QUERY_BEFORE.search(text, max(0, start - 200), start)
-    return name.end() if named else start
-
-
-def _allowed(text: str, start: int, end: int) -> bool:
-    """Whether the candidate at ``start`` is on the allow-list."""
-    if ALLOWED.fullmatch(text, start, end):
-        return True
-    least = max(0, start - 200)
-    if not ALLOWED_BEFORE.search(text, least, start):
-        return False
-    return "/" in text[start:end] or not (USER_AFTER.match(text, end) and USER_BEFORE.search(text, least, start))
+def _unknown_runs(text: str, known: list[tuple[int, int, str]]) -> Iterator[tuple[int, int]]:
+    """The candidates outside ``known`` spans, less those on the allow-list. Runs, spans and addresses all
+    come in order and are passed once."""
+    spans, reach = deque(sorted(known)), 0
+    addresses = deque(ADDRESS.finditer(text))
+    digests = {m.end() for m in DIGEST_NAME.finditer(text)}
+    for m in CANDIDATE.finditer(text):
+        start, end = m.span()
+        while spans and spans[0][0] < end:
+            reach = max(reach, spans.popleft()[1])
+        while addresses and addresses[0].end() <= start:
+            addresses.popleft()
+        if reach > start or start in digests:
+            continue
+        if addresses and addresses[0].start() < start:
+            address = addresses[0]
+            if 0 <= address.start("query") < start:
+                name = QUERY_NAME.match(text, start, end)
+                start = name.end() if name and end - name.end() >= WINDOW else start
+            elif address.end("user") <= start:
+                continue  # a host or a path
+        if not ALLOWED.fullmatch(text, start, end):
+            yield start, end
 
 
 def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
@@ -101,16 +106,10 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
         found += [(*m.span(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST_VALUE]
     if "AKIA" in text:
         found += [(*m.span(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= LEAST_ACCESS]
-    runs = list(CANDIDATE.finditer(text))
-    for m in runs:
-        found += [(m.start() + h.start(), m.start() + h.end(), "hex") for h in HEX.finditer(m[0])]
-    known = sorted(found)
-    for m in runs:
-        if any(a < m.end() and m.start() < b for a, b, _ in known):
-            continue
-        start = _value_start(text, *m.span())
-        if not _allowed(text, start, m.end()):
-            run = text[start : m.end()]
+    if CANDIDATE.search(text):
+        found += [(*m.span(), "hex") for m in HEX.finditer(text)]
+        for start, end in list(_unknown_runs(text, found)):
+            run = text[start:end]
             limit = next(bits for members, bits in CLASSES if members.fullmatch(run) or not members.pattern)
             found += [(start + a, start + b, "entropy") for a, b in entropy_windows(run, limit)]
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2]), x[1]))
