@@ -14,7 +14,7 @@ def test_pipeline_keeps_one_of_each_text(spark, scratch):
     near = texts[0].split(" ")
     near[-1] = "changed."
     rows = [(i, t, "en", rng.choice("ab"), len(t)) for i, t in enumerate(texts)]
-    rows += [(50, texts[3], "en", "a", 1), (51, texts[3].upper(), "en", "b", 1), (52, " ".join(near), None, "a", 1),
+    rows += [(50, texts[3], "en", "a", 1), (51, texts[3].replace("s", "S"), "en", "b", 1), (52, " ".join(near), None, "a", 1),
              (53, None, None, None, None), (54, "", "en", "c", 0), (55, "", "en", "c", 0)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
