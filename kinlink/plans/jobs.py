@@ -17,17 +17,23 @@ from pyspark.sql import functions as F
 from kinlink.operators import approx as ap
 from kinlink.operators import components as cc
 from kinlink.operators import dedupe as dd
+from kinlink.operators import duplicates as du
 from kinlink.operators import groups as gr
 from kinlink.operators import history as hs
 from kinlink.operators import phonetic as ph
 from kinlink.operators import quality as qa
 from kinlink.operators import reports as rp
 from kinlink.operators import resolve as rs
+from kinlink.operators import rule_quality as rq
 from kinlink.operators import standardize as st
 from kinlink.operators import survivorship as sv
+from kinlink.operators import timeline as tl
+from kinlink.plans import backfill as bf
+from kinlink.plans import catalog as ct
 from kinlink.plans import pipeline as pl
 from kinlink.plans import publish as pb
-from kinlink.session import broadcast_if_small, work_dir
+from kinlink.plans import suppression as sp
+from kinlink.session import broadcast_if_small, reliable_checkpoint, work_dir
 from kinlink.sources import sinks as sk
 from kinlink.sources import tables as tb
 
@@ -285,6 +291,17 @@ def customer_survivorship(spark: SparkSession, source_dir: str) -> DataFrame:
     return sv.customer_survivorship(resolve_identities(spark, source_dir))
 
 
+def find_duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of customers that are probably one person under different spellings."""
+    customers = _published_customers(pl.resolve(_tables(spark, source_dir)))
+    return du.find_duplicate_customers(reliable_checkpoint(customers))
+
+
+def compare_match_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Precision and recall of the exact rule and three looser ones, judged by the sources' user IDs."""
+    return rq.compare_match_rules(rq.labelled_rows(prepare_names(spark, source_dir), prepare_emails(spark, source_dir)))
+
+
 def excluded_email_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.excluded_email_report(dedupe_contacts(spark, source_dir), scan_email_exclusions(spark, source_dir))
 
@@ -421,3 +438,48 @@ def rerun_identity_job_same_day(spark: SparkSession, source_dir: str) -> DataFra
 def upsert_customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
     r = pl.resolve(_tables(spark, source_dir))
     return hs.upsert_customer_master(_published_customers(r), _read(spark, source_dir, "customer_history"))
+
+
+# The seven values of a customer in published order.
+MASTER_VALUES = [c for c in pb.CUSTOMER_MASTER_COLUMNS if c.startswith("std_")]
+# The run that ends the year, beside the snapshots published before it.
+YEAR_END = datetime(2026, 12, 31, tzinfo=timezone.utc)
+YEAR_END_RUN = pb.RunParameters(job_id=1, job_run_id=3, run_ts=YEAR_END)
+
+
+def customer_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """From when until when each identity was in the master, over all published snapshots and the current run."""
+    current = _published_customers(pl.resolve(_tables(spark, source_dir)))
+    return tl.customer_timeline(_read(spark, source_dir, "customer_history"), current, YEAR_END_RUN.record_date)
+
+
+def backfill_customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the customer master as it would have stood at the end of each quarter, and return it."""
+    master = f"{work_dir(spark, 'backfill')}/customer"
+    bf.write_snapshots(bf.quarterly_customers(_tables(spark, source_dir)), master, YEAR_END_RUN)
+    return pb.read_customer_master(spark, master).select("record_date", "customer_id", *MASTER_VALUES)
+
+
+def apply_exclusions_to_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove emails suppressed since from every published snapshot, and return the master. The history is first
+    copied into a new master folder, since the given tables are never written to."""
+    master = f"{work_dir(spark, 'suppressed')}/customer"
+    history = _read(spark, source_dir, "customer_history").select(*pb.CUSTOMER_MASTER_COLUMNS)
+    sk.replace_partitions(history, master, ["record_date"])
+    sp.suppress_in_master(spark, master, _read(spark, source_dir, "email_exclusions"), YEAR_END)
+    return pb.read_customer_master(spark, master)
+
+
+def publish_to_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the job between the catalog tables of a new schema and report what its outputs hold. The source tables are
+    registered where they lie, and the published history becomes the first content of the master."""
+    folder = work_dir(spark, "catalog")
+    schema = folder.rsplit("/", 1)[1].replace("-", "_")
+    spark.sql(f"CREATE SCHEMA {schema} LOCATION '{folder}'")
+    for name in (*tb.SOURCE_TABLES, "email_exclusions"):
+        spark.catalog.createTable(f"{schema}.{name}", f"{source_dir.rstrip('/')}/{name}.parquet", "parquet")
+    ct.create_published_table(spark, f"{schema}.{ct.CUSTOMERS}", sk.CUSTOMER_MASTER_SCHEMA)
+    history = _read(spark, source_dir, "customer_history").select(*pb.CUSTOMER_MASTER_COLUMNS)
+    history.hint("rebalance").write.insertInto(f"{schema}.{ct.CUSTOMERS}")
+    ct.run_catalog_job(spark, schema, YEAR_END_RUN)
+    return ct.output_report(spark, schema)

@@ -91,7 +91,8 @@ def publish_details_frame(staged_details: DataFrame, params: RunParameters) -> D
 
 def write_stage_tables(resolution: Resolution, targets: PublishTargets) -> None:
     sinks.replace_table(resolution.staged_customers, targets.staged_customers)
-    sinks.replace_table(resolution.details, targets.staged_details)
+    # Every combined row has one detail row; the combined rows are materialised, so counting them is cheap.
+    sinks.replace_table(resolution.details, targets.staged_details, sinks.file_limit(resolution.combined.count()))
 
 
 def publish(spark: SparkSession, targets: PublishTargets, params: RunParameters) -> None:
@@ -101,7 +102,7 @@ def publish(spark: SparkSession, targets: PublishTargets, params: RunParameters)
     sinks.replace_partitions(publish_customers_frame(staged_customers, params), targets.customer_master,
                              ["record_date"])
     sinks.replace_partitions(publish_details_frame(staged_details, params), targets.match_details,
-                             ["record_date"])
+                             ["record_date"], sinks.file_limit(staged_details.count()))
 
 
 def run_identity_job(tables: SourceTables, targets: PublishTargets, params: RunParameters) -> DataFrame:

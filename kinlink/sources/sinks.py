@@ -2,10 +2,10 @@
 
 Published tables are partitioned by ``record_date`` and written with dynamic
 partition overwrite, so a run replaces only its own date and a run with no
-rows leaves the existing partition alone. Every writer rebalances its input
-first (adaptive execution sizes the files) and caps rows per file, which
-bounds the number and size of written files without funnelling a date's
-rows through one task.
+rows leaves the existing partition alone. Writers let adaptive execution size
+the files and cap their rows. Match details are the largest table and are read by
+others: ``file_limit`` spreads them over a fixed number of tasks instead, which
+write one file each, so their number is bounded at any size.
 """
 
 from __future__ import annotations
@@ -13,9 +13,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MAX_RECORDS_PER_FILE = 5_000_000
+# Match details: most files per date, and the rows from which another file is begun.
+MAX_DETAIL_FILES = 100
+DETAIL_ROWS_PER_FILE = 1_000_000
 
 CUSTOMER_MASTER_SCHEMA = T.StructType(
     [T.StructField("customer_id", T.LongType())]
@@ -63,24 +67,31 @@ STAGE_BY_DAY_SCHEMA = T.StructType(
 )
 
 
-def _sized(df: DataFrame) -> DataFrame:
-    return df.hint("rebalance")
+def file_limit(rows: int) -> int:
+    """How many files ``rows`` match details are written to."""
+    return max(1, min(MAX_DETAIL_FILES, -(-rows // DETAIL_ROWS_PER_FILE)))
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Replace an unpartitioned Parquet table completely."""
-    _sized(df).write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path)
+def spread_over(df: DataFrame, files: int) -> DataFrame:
+    """``df`` in ``files`` even partitions; rows are dealt by their content, so a repeated task deals them alike."""
+    return df.repartition(files, F.xxhash64(*df.columns))
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Replace only the partitions of ``path`` that receive rows; keep the rest."""
-    (
-        _sized(df).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+def _writer(df: DataFrame, files: int | None):
+    if files is not None:
+        return spread_over(df, files).write.mode("overwrite")
+    return df.hint("rebalance").write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+
+
+def replace_table(df: DataFrame, path: str, files: int | None = None) -> None:
+    """Replace an unpartitioned Parquet table completely, with at most ``files`` files if given."""
+    _writer(df, files).parquet(path)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], files: int | None = None) -> None:
+    """Replace only the partitions of ``path`` that receive rows, each with at most ``files`` files if
+    given; keep the rest."""
+    _writer(df, files).option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -59,9 +59,13 @@ def scan_locations(locations: DataFrame) -> DataFrame:
     )
 
 
+def has_full_name():
+    return _present("title") & _present("first_name") & _present("last_name")
+
+
 def scan_accounts(accounts: DataFrame) -> DataFrame:
     """Name rows with a title, first and last name that are non-blank once trimmed."""
-    return accounts.where(_present("title") & _present("first_name") & _present("last_name")).select(
+    return accounts.where(has_full_name()).select(
         *LINEAGE, "user_id", *NAME_FIELDS
     )
 
