@@ -9,13 +9,17 @@ paragraphs and few links, however long it is itself, or with the whole ``article
 element around it.
 
 Menus, page headers, footers, sidebars, notices, adverts, forms, scripts, styles
-and reader comments are left out from the start, by element, role or name. A page
-without text, or NULL, gives an empty text. Broken markup is read as far as it goes.
+and reader comments are left out from the start, by element, role or name. Names say
+less than elements: headings are never judged by them, sections of an article not by their
+ids, and an element named after the layout around it (``with-sidebar``, or any
+that holds most of the page's paragraphs) stays. A page without text, or NULL, gives
+an empty text. Broken markup is read as far as it goes.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -38,22 +42,30 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 #: Elements that such a closing doesn't reach beyond.
 SCOPES = frozenset("ul ol dl table div article section main body".split())
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar toolbar form".split())
+#: Names of parts around an article, as whole words of a class or id; ``no-menu`` and the like name what is around them.
+_START, _END = r"(?:^|\s|(?<!\bno)(?<!\bhas)(?<!\bwith)[_-])", r"(?:$|[\s_-])"
+COMMENT_NAMES = re.compile(rf"{_START}(comments?|disqus|replies|respond){_END}", re.IGNORECASE)
 DROPPED_NAMES = re.compile(
-    r"(^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|"
-    r"navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|site-header|page-header|"
-    r"social|sponsor\w*|subscribe|toolbar|widget)($|[\s_-])",
+    rf"{_START}(ads?|advert\w*|banner|breadcrumbs?|consent|cookies?|footer|gdpr|masthead|menu|modal|nav|navbar|"
+    r"navigation|newsletter|notice|pagination|popup|promo\w*|related|share|sharing|sidebar|site-header|page-header|"
+    rf"social|sponsor\w*|subscribe|toolbar|widget){_END}",
     re.IGNORECASE,
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
+ARTICLES = ("article", "main")
 
 
 class Page(HTMLParser):
-    """Reads a page into parallel lists: an element's parent, tag and whether it is left out;
-    and text runs with their element, block number and whether they lie in a link."""
+    """Reads a page into parallel lists: an element's parent, tag, the block element it is in, whether it is left
+    out (``out``) or has the name of something left out (``named``); and text runs with their
+    element, block number and whether they lie in a link."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.parent, self.tag, self.out, self.link = [-1], ["body"], [False], [False]
-        self.open, self.block, self.runs = [0], 0, []
+        self.parent, self.tag, self.home, self.out, self.named, self.link = [-1], ["body"], [0], [False], [False], [False]
+        # Open elements, the places of each tag among them, and those of all block elements.
+        self.open, self.places, self.blocks = [0], defaultdict(list), [0]
+        self.block, self.runs = 0, []
         self.feed(html)
         self.close()
 
@@ -65,46 +77,63 @@ class Page(HTMLParser):
             self._close_before(tag)
         if tag in VOID:
             return
-        above, names = self.open[-1], dict(attrs)
+        above, names, new = self.open[-1], dict(attrs), len(self.tag)
         self.parent.append(above)
         self.tag.append(tag)
+        self.home.append(self.home[above] if tag in INLINE else new)
         self.out.append(self.out[above] or self._left_out(tag, names))
+        self.named.append(self._named(tag, names))
         self.link.append(self.link[above] or tag == "a")
-        self.open.append(len(self.tag) - 1)
+        self.places[tag].append(len(self.open))
+        if tag not in INLINE:
+            self.blocks.append(len(self.open))
+        self.open.append(new)
+
+    def _in_article(self) -> bool:
+        return any(self.places[tag] for tag in ARTICLES)
 
     def _left_out(self, tag: str, names: dict) -> bool:
+        """Whether the element itself says that it isn't part of an article."""
+        called = f"{names.get('class') or ''} {names.get('id') or ''}"
         return (
             tag in DROPPED
-            or (tag == "header" and not any(self.tag[i] in ("article", "main") for i in self.open))
+            or (tag == "header" and not self._in_article())
             or "hidden" in names
             or names.get("aria-hidden") == "true"
             or (names.get("role") or "").lower() in DROPPED_ROLES
-            or (tag not in ("article", "main") or "comment" in (names.get("class") or "").lower())
-            and bool(DROPPED_NAMES.search(f"{names.get('class') or ''} {names.get('id') or ''}"))
+            or (tag not in HEADINGS and tag != "section" and bool(COMMENT_NAMES.search(called)))
             or re.search(r"display\s*:\s*none", names.get("style") or "") is not None
         )
 
+    def _named(self, tag: str, names: dict) -> bool:
+        if tag in HEADINGS or tag in ARTICLES:
+            return False
+        called = names.get("class") or ""
+        if not self._in_article():
+            called += f" {names.get('id') or ''}"
+        return bool(DROPPED_NAMES.search(called))
+
+    def _close(self, at: int) -> None:
+        """Close the open elements from place ``at`` on."""
+        while len(self.open) > at:
+            self.places[self.tag[self.open.pop()]].pop()
+        while self.blocks[-1] >= at:
+            self.blocks.pop()
+
+    def _last(self, tags) -> int:
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
+
     def _close_before(self, tag: str) -> None:
         closed = CLOSES.get(tag, set()) | {"p"}
-        for at in range(len(self.open) - 1, 0, -1):
-            name = self.tag[self.open[at]]
-            if name in closed:
-                del self.open[at:]
-                return self._close_before(tag)
-            if name in SCOPES:
-                return None
-        return None
+        while (at := self._last(closed)) > self._last(SCOPES - closed):
+            self._close(at)
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.block += 1
-        for at in range(len(self.open) - 1, 0, -1):
-            name = self.tag[self.open[at]]
-            if name == tag:
-                del self.open[at:]
-                return
-            if tag in INLINE and name not in INLINE:
-                return
+        at = self._last([tag])
+        if at and (tag not in INLINE or at > self.blocks[-1]):
+            self._close(at)
 
     def handle_data(self, data):
         at = self.open[-1]
@@ -112,6 +141,25 @@ class Page(HTMLParser):
             self.runs.append((at, self.block, data, self.link[at]))
 
 
+def _without_named(page: Page, blocks: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
+    """The blocks outside elements that are named after something left out. Such an element stays if it holds most
+    of the text in paragraphs, and no article is outside it."""
+    if not any(page.named):
+        return blocks
+    prose, articles = [0] * len(page.tag), [int(tag in ARTICLES) for tag in page.tag]
+    for at, text, links in blocks:
+        if page.tag[page.home[at]] in PARAGRAPHS:
+            prose[at] += len(text) - links
+    for at in range(len(page.tag) - 1, 0, -1):
+        prose[page.parent[at]] += prose[at]
+        articles[page.parent[at]] += articles[at]
+    gone = [False]
+    for at in range(1, len(page.tag)):
+        holds_most = 2 * prose[at] > prose[0] and articles[at] == articles[0]
+        gone.append(gone[page.parent[at]] or (page.named[at] and not holds_most))
+    return [block for block in blocks if not gone[block[0]]]
+
+
 def _blocks(runs) -> list[tuple[int, str, int]]:
     """(element, text, characters in links) of every block with text, in page order."""
     blocks, last = [], None
@@ -128,7 +176,7 @@ def _blocks(runs) -> list[tuple[int, str, int]]:
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by one space."""
     page = Page(html or "")
-    blocks = _blocks(page.runs)
+    blocks = _without_named(page, _blocks(page.runs))
     if not blocks:
         return ""
     parent, tag = page.parent, page.tag
@@ -136,8 +184,7 @@ def main_text(html: str | None) -> str:
     prose = [name in PARAGRAPHS for name in tag]
     homes = []
     for at, text, links in blocks:
-        while tag[at] in INLINE:
-            at = parent[at]
+        at = page.home[at]
         homes.append(at)
         size[at] += len(text)
         linked[at] += min(links, len(text))
