@@ -15,7 +15,9 @@ reached over links.
 4. Buckets whose members are still in several groups may hide links that don't touch
    their centre. Their members are described by what sets them apart from one reference,
    and those that share a rare part of it are compared, so that no link is lost to the
-   stars and a large group of copies isn't compared pair by pair.
+   stars and a large group of copies isn't compared pair by pair. Each is compared with one
+   partner first, the smallest set: what is similar to others is mostly similar to that, and only
+   members whose groups are still apart then are compared in full.
 
 A document without words, or with a NULL text, has an empty set and no links. A row
 without ``doc_id`` takes part in no comparison; it joins documents with an equal set.
@@ -177,13 +179,12 @@ def _open_members(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def _hidden_pairs(buckets: DataFrame, groups: DataFrame, docs: DataFrame, similarity: int, length: int) -> DataFrame:
-    """Pairs from different groups that may be similar though no star has compared them.
+def _rare_parts(buckets: DataFrame, groups: DataFrame, docs: DataFrame, similarity: int, length: int) -> tuple[DataFrame, DataFrame]:
+    """The members of split buckets by their difference from the reference, and the rarest parts of each.
 
-    Members are described by their difference from the reference. Where two are similar but not both
-    similar to the reference, their differences overlap, and so do the rarest parts of each: similar
-    sets of x and y members differ in ``share * (x + y)`` at most, which bounds how many parts one
-    can have that the other lacks. Only parts up to that bound are joined."""
+    Where two are similar but not both similar to the reference, their differences overlap, and so do the rarest
+    parts of each: similar sets of x and y members differ in ``share * (x + y)`` at most, which bounds how
+    many parts one can have that the other lacks. Only parts up to that bound are kept."""
     share = (100 - similarity) / (100 + similarity)
     differing = stored(
         _with_texts(stored(_open_members(buckets, groups), "open-members"), docs).select("src", "dst", "root", "n", "rest", _difference(length)("a", "b").alias("s"))
@@ -202,6 +203,31 @@ def _hidden_pairs(buckets: DataFrame, groups: DataFrame, docs: DataFrame, simila
         .withColumn("short", F.col("near") | (F.col("place") <= most / 2 + 1e-6)),
         "rare-parts",
     )
+    return differing.drop("parts"), ranked
+
+
+def _smallest_partners(ranked: DataFrame, similarity: int) -> DataFrame:
+    """For each member the smallest set of another group that shares a rare part with it: at most one pair each."""
+    smallest = ranked.groupBy("src", "part").agg(F.min(F.struct("n", F.col("dst").alias("id"), "root")).alias("least"))
+    return (
+        ranked.join(smallest, ["src", "part"])
+        .where((F.col("root") != F.col("least.root")) & _may_be_similar(F.col("n"), F.col("least.n"), similarity))
+        .groupBy("dst").agg(F.min("least").alias("least"))
+        .select(F.least("dst", "least.id").alias("src"), F.greatest("dst", "least.id").alias("dst")).distinct()
+    )
+
+
+def _regrouped(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` with their present groups."""
+    of = lambda end: groups.select(F.col("vertex").alias(end), F.col("root").alias(f"{end}_root"))
+    root, home = F.coalesce("dst_root", "dst"), F.coalesce("src_root", "src")
+    joined = members.drop("root", "rest").join(of("dst"), "dst", "left").join(of("src"), "src", "left")
+    return joined.withColumns({"root": root, "rest": root != home}).drop("dst_root", "src_root")
+
+
+def _hidden_pairs(differing: DataFrame, ranked: DataFrame, similarity: int) -> DataFrame:
+    """Pairs from different groups that may be similar though they haven't been compared."""
+    share = (100 - similarity) / (100 + similarity)
 
     def met(longer: DataFrame, shorter: DataFrame) -> DataFrame:
         x, y = longer.alias("x"), shorter.where("short").alias("y")
@@ -243,7 +269,13 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, length: int =
     links = confirm(stored(star, "star-pairs"), docs, similarity, length)
     groups = star_components(links)
 
-    hidden = stored(_hidden_pairs(buckets, groups, docs, similarity, length), "hidden-pairs")
+    differing, ranked = _rare_parts(buckets, groups, docs, similarity, length)
+    partners = stored(_smallest_partners(ranked, similarity), "partners")
+    if not partners.isEmpty():
+        links = links.unionByName(confirm(partners, docs, similarity, length))
+        groups = star_components(links)
+        differing, ranked = _regrouped(differing, groups), stored(_regrouped(ranked, groups), "rare-parts-apart")
+    hidden = stored(_hidden_pairs(differing, ranked, similarity), "hidden-pairs")
     if not hidden.isEmpty():
         groups = star_components(links.unionByName(confirm(hidden, docs, similarity, length)))
 
