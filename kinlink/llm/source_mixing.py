@@ -7,7 +7,8 @@ the slot's source, so that every stretch of the schedule holds each source in
 nearly its share; the k-th slot of a source takes its k-th block, starting over
 after the last one. Slots beyond a source's target take nothing, closing slots add
 what is missing, and the last one takes a part of its block, so that every source
-meets its target to the word. No block is taken more than ``MAX_REPEATS`` times.
+meets its target to the word. No block is taken more than ``MAX_REPEATS`` times. The mixed
+documents are written in the order of their slots.
 
 Sources are ordered by code point, NULL last, and weigh ``WEIGHTS`` in turn. A
 target never exceeds ``MAX_REPEATS`` times its source's words; what is above is
@@ -143,7 +144,8 @@ def slot_schedule(targets: DataFrame, bits: int, block: float) -> DataFrame:
 
 def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: float = SHARE) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` (words the mix
-    takes of it, repeats counted) and ``source``."""
+    takes of it, repeats counted), ``source``, and the first and last ``slot`` that takes a part of it
+    (NULL if only closing slots do)."""
     sizes = stored(
         docs.select(
             "doc_id",
@@ -160,7 +162,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: float
     block = max(total * share, 1.0) / 2**bits
 
     taken = slot_schedule(targets, bits, block).groupBy("source_no", "block_no").agg(
-        F.count_if("whole").alias("times"), F.coalesce(F.max(F.when(~F.col("whole"), F.col("words"))), F.lit(0)).alias("part")
+        F.count_if("whole").alias("times"), F.coalesce(F.max(F.when(~F.col("whole"), F.col("words"))), F.lit(0)).alias("part"),
+        F.min("slot").alias("slot"), F.max("slot").alias("last_slot"),
     )
     named = sizes.join(targets.select(F.col("source").alias("_source"), "source_no"), F.col("source").eqNullSafe(F.col("_source")))
     placed = running_total(
@@ -182,19 +185,26 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: float
         .agg(
             *[F.first(c).alias(c) for c in ("doc_id", "source_no", "size")],
             F.coalesce(F.sum(words_taken), F.lit(0)).cast("bigint").alias("taken"),
+            F.min("slot").alias("slot"), F.max("last_slot").alias("last_slot"),
         )
     )
-    return per_row.join(targets, "source_no").select("doc_id", "size", "source_size", "target", "taken", "source")
+    return per_row.join(targets, "source_no").select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "slot", "last_slot")
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: float = SHARE) -> DataFrame:
     """The mix as whole documents, with the columns of ``docs``: each row as often as the mix
-    takes it, to the nearest whole number. At most one document of a source is taken in part."""
+    takes it, to the nearest whole number. At most one document of a source is taken in part.
+
+    Rows come in the order of the schedule, a repeated document at its first and at its last slot, so every stretch
+    holds each source in nearly its share. What closing slots take is spread over all of it."""
+    anywhere = F.pmod(F.xxhash64("doc_id"), F.lit(2**MIN_SLOT_BITS))
     copies = (
         mix_sources(docs, weights, share)
         .where(F.col("size") > 0)
         .groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"))
-        .agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("copies"))
+        .agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("copies"),
+             F.min(F.coalesce("slot", anywhere)).alias("slot"), F.max(F.coalesce("last_slot", anywhere)).alias("last_slot"))
         .where(F.col("copies") > 0)
     )
     rows = docs.select(
@@ -207,4 +217,6 @@ def mixed_documents(docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: fl
         copies,
         F.col("id").eqNullSafe(F.col("_id")) & F.col("from").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")),
     )
-    return matched.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("doc.*")
+    slots = F.slice(F.array("slot", "last_slot"), 1, F.col("copies"))
+    placed = matched.select("doc", "id", F.explode(slots).alias("at"))
+    return placed.repartitionByRange("at", "id").sortWithinPartitions("at", "id").select("doc.*")
