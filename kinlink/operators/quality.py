@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinlink.functions.text import normalize_email, trim_spaces
-from kinlink.operators.joins import all_present, any_null
+from kinlink.operators.joins import all_present, any_null, spread_key
 from kinlink.operators.standardize import with_standard_postcode
+from kinlink.session import broadcast_if_small
 from kinlink.sources.tables import LINEAGE, RECORD_KEY
 
 
@@ -49,18 +50,20 @@ def rejected_locations(locations: DataFrame) -> DataFrame:
 def rejected_contacts(contacts: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Contact rows that never reach matching: NULL email, suppressed, or no '@'.
 
-    The suppression test is a left join to the distinct list with a marker
-    column; the list is small next to the contacts and is hash-joined or
-    broadcast by the planner."""
-    entries = (
+    The suppression test is a left join to the distinct list with a marker column. The
+    list is broadcast once it is proven small; otherwise a frequent email's rows can
+    be split over tasks, and rows without an email are spread by their record."""
+    entries = broadcast_if_small(
         exclusions.select(normalize_email("email_address").alias("_x_email"))
         .where(F.col("_x_email").isNotNull())
         .distinct()
-        .withColumn("_x_hit", F.lit(True))
+        # Always 0, but not a literal, which the planner would take out of the join keys.
+        .withColumns({"_x_hit": F.lit(True), "_x_spread": F.least(F.length("_x_email"), F.lit(0))})
     )
-    e = normalize_email("email_id")
-    tagged = contacts.withColumn("_e", e)
-    joined = tagged.join(entries, tagged["_e"] == entries["_x_email"], "left")
+    tagged = contacts.withColumn("_e", normalize_email("email_id"))
+    tagged = tagged.withColumn("_spread", spread_key(tagged, ["_e"], LINEAGE))
+    same = (tagged["_e"] == entries["_x_email"]) & (tagged["_spread"] == entries["_x_spread"])
+    joined = tagged.join(entries, same, "left")
     reason = (
         F.when(F.col("_e").isNull(), "null_email")
         .when(F.col("_x_hit"), "excluded")

@@ -99,7 +99,7 @@ def excluded_email_report(deduped_contacts: DataFrame, exclusions: DataFrame) ->
 
 def exclusion_evasions(prepared_emails: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Prepared emails that equal a suppression entry only after cleaning."""
-    entries = exclusions.where(F.col("email_address").isNotNull()).select("email_address").distinct()
+    entries = broadcast_if_small(exclusions.where(F.col("email_address").isNotNull()).select("email_address").distinct())
     cleaned = prepared_emails.withColumn(
         "std_email_id", F.concat_ws("@", "std_email_str", "std_email_domain")
     )

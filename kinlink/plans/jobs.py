@@ -14,22 +14,27 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinlink.operators import address_variants as av
 from kinlink.operators import approx as ap
 from kinlink.operators import components as cc
 from kinlink.operators import dedupe as dd
 from kinlink.operators import duplicates as du
 from kinlink.operators import groups as gr
 from kinlink.operators import history as hs
+from kinlink.operators import persons as ps
 from kinlink.operators import phonetic as ph
 from kinlink.operators import quality as qa
+from kinlink.operators import reconciliation as rc
 from kinlink.operators import reports as rp
 from kinlink.operators import resolve as rs
 from kinlink.operators import rule_quality as rq
 from kinlink.operators import standardize as st
 from kinlink.operators import survivorship as sv
 from kinlink.operators import timeline as tl
+from kinlink.operators import user_history as uh
 from kinlink.plans import backfill as bf
 from kinlink.plans import catalog as ct
+from kinlink.plans import link_changes as lc
 from kinlink.plans import pipeline as pl
 from kinlink.plans import publish as pb
 from kinlink.plans import suppression as sp
@@ -297,6 +302,42 @@ def find_duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return du.find_duplicate_customers(reliable_checkpoint(customers))
 
 
+def merge_duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write one master row per person and the crosswalk from customers to persons; return the master."""
+    r = pl.resolve(_tables(spark, source_dir))
+    customers = reliable_checkpoint(_published_customers(r))
+    folder = work_dir(spark, "persons")
+    sk.replace_table(ps.person_crosswalk(customers, du.find_duplicate_customers(customers)), f"{folder}/crosswalk")
+    crosswalk = spark.read.parquet(f"{folder}/crosswalk")
+    sk.replace_table(ps.merge_persons(customers, crosswalk, rp.detail_counts(r.details)), f"{folder}/person")
+    return spark.read.parquet(f"{folder}/person").select("person_id", "member_count", "detail_rows", *MASTER_VALUES)
+
+
+def canonicalize_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every spelling of an address with the one that stands for its group."""
+    return av.canonicalize_addresses(prepare_locations(spark, source_dir))
+
+
+def source_user_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which name and address each source system's users had on file from when until when."""
+    return uh.source_user_history(prepare_names(spark, source_dir))
+
+
+def reconcile_delivered_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivered file, how many rows reached a customer, and how many were rejected, repeated or unmatched."""
+    t = _tables(spark, source_dir)
+    locations = reliable_checkpoint(pl.prepare_locations(t.locations))
+    names = dedupe_accounts(spark, source_dir)
+    return rc.reconcile_files({
+        "accounts": {"total_rows": t.accounts, "rejected_rows": qa.rejected_accounts(t.accounts), "surviving_rows": names,
+                     "unmatched_rows": rp.unmatched_names(names, locations)},
+        "locations": {"total_rows": t.locations, "rejected_rows": qa.rejected_locations(t.locations), "surviving_rows": locations,
+                      "unmatched_rows": rp.unmatched_locations(locations, tb.scan_accounts(t.accounts))},
+        "contacts": {"total_rows": t.contacts, "rejected_rows": qa.rejected_contacts(t.contacts, t.email_exclusions),
+                     "surviving_rows": pl.prepare_emails(t.contacts, t.email_exclusions)},
+    })
+
+
 def compare_match_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Precision and recall of the exact rule and three looser ones, judged by the sources' user IDs."""
     return rq.compare_match_rules(rq.labelled_rows(prepare_names(spark, source_dir), prepare_emails(spark, source_dir)))
@@ -382,6 +423,9 @@ def continue_customer_ids(spark: SparkSession, source_dir: str) -> DataFrame:
                                     _read(spark, source_dir, "customer_history"))
 
 
+# The seven values of a customer in published order.
+MASTER_VALUES = [c for c in pb.CUSTOMER_MASTER_COLUMNS if c.startswith("std_")]
+
 # --- publication ----------------------------------------------------------------------------
 
 # Parameters of a standard run: job 1, run 1, at midnight UTC on 2024-01-03.
@@ -440,8 +484,6 @@ def upsert_customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
     return hs.upsert_customer_master(_published_customers(r), _read(spark, source_dir, "customer_history"))
 
 
-# The seven values of a customer in published order.
-MASTER_VALUES = [c for c in pb.CUSTOMER_MASTER_COLUMNS if c.startswith("std_")]
 # The run that ends the year, beside the snapshots published before it.
 YEAR_END = datetime(2026, 12, 31, tzinfo=timezone.utc)
 YEAR_END_RUN = pb.RunParameters(job_id=1, job_run_id=3, run_ts=YEAR_END)
@@ -483,3 +525,14 @@ def publish_to_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     history.hint("rebalance").write.insertInto(f"{schema}.{ct.CUSTOMERS}")
     ct.run_catalog_job(spark, schema, YEAR_END_RUN)
     return ct.output_report(spark, schema)
+
+
+# Downstream systems have the links of all rows landed before this time.
+LINKS_SENT = datetime(2026, 3, 1, tzinfo=timezone.utc)
+
+
+def publish_link_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the links that rows landed since the last delivery add or remove, and return them."""
+    folder = f"{work_dir(spark, 'link-changes')}/link_changes"
+    sk.replace_table(lc.link_changes(_tables(spark, source_dir), LINKS_SENT), folder)
+    return spark.read.parquet(folder)
