@@ -18,6 +18,7 @@ from kinlink.operators.standardize import with_normalized_email, with_split_emai
 from kinlink.plans.pipeline import PREPARED_EMAIL_COLUMNS, usable_exclusions
 from kinlink.session import broadcast_if_small
 from kinlink.sources.tables import RECORD_KEY
+from kinlink.streaming.state import state_on_disk
 
 CHANGES = "changes"
 
@@ -54,7 +55,8 @@ def start(contacts_stream: DataFrame, email_exclusions: DataFrame, sink_dir: str
         .foreachBatch(write_batch(sink_dir))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    with state_on_disk(contacts_stream.sparkSession):
+        return writer.start()
 
 
 def current_emails(spark: SparkSession, sink_dir: str) -> DataFrame:
