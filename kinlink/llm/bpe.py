@@ -61,17 +61,22 @@ class WordCache(dict):
 
 
 class Codec:
-    """Encodes texts to ids and decodes ids by the ranks in ``rank_file`` (its content)."""
+    """Encodes texts to ids and decodes ids by the ranks in ``rank_file`` (its content).
+
+    Nothing in it refers back to it, so its memory is free as soon as a task ends: a Python worker
+    runs many tasks, and a cycle would keep their caches until the next full garbage collection."""
 
     def __init__(self, rank_file: bytes, pattern: str = PATTERN):
-        self.machine, self.pieces = Transducer(read_ranks(rank_file)), regex.compile(pattern)
-        self.after_blank = WordCache(lambda word: self._encode(" " + word))
+        machine, pieces = Transducer(read_ranks(rank_file)), regex.compile(pattern)
 
-    def _encode(self, part: str) -> bytes:
-        ids = array("I")
-        for piece in self.pieces.findall(part):
-            ids.extend(self.machine.encode(piece.encode("utf-8", "replace")))
-        return ids.tobytes()
+        def encode(part: str) -> bytes:
+            ids = array("I")
+            for piece in pieces.findall(part):
+                ids.extend(machine.encode(piece.encode("utf-8", "replace")))
+            return ids.tobytes()
+
+        self.machine, self._encode = machine, encode
+        self.after_blank = WordCache(lambda word: encode(" " + word))
 
     def encode(self, text: str) -> array:
         """The ids of a whole text."""

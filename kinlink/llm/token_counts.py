@@ -57,13 +57,15 @@ class TokenCounter:
         for pair in spec["model"]["merges"]:
             a, b = pair if isinstance(pair, list) else pair.split(" ")
             ranks.setdefault(bytes(letters[c] for c in a + b), len(ranks))
-        self.machine, self.pieces, self.chunk = Transducer(ranks), regex.compile(PATTERN), chunk
+        machine, pieces = Transducer(ranks), regex.compile(PATTERN)
+
+        def count_pieces(part: str) -> int:
+            return sum(len(machine.encode(p.encode("utf-8", "replace"))) for p in pieces.findall(part))
+
+        self._pieces, self.chunk = count_pieces, chunk
         special = sorted((t["content"] for t in spec["added_tokens"]), key=len, reverse=True)
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
-        self.after_blank = WordCache(lambda word: self._pieces(" " + word))
-
-    def _pieces(self, part: str) -> int:
-        return sum(len(self.machine.encode(p.encode("utf-8", "replace"))) for p in self.pieces.findall(part))
+        self.after_blank = WordCache(lambda word: count_pieces(" " + word))  # no cycle, as in ``Codec``
 
     def _part(self, part: str) -> int:
         """The tokens of a text that begins and ends where pieces do."""
