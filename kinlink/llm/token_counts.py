@@ -1,13 +1,12 @@
-"""Token counts of whole texts; tokens are listed for single new words only.
+"""Token counts of whole texts, without making the tokens.
 
-A tokenizer file (byte-level BPE in JSON) is compiled into the transducer of
-``transducer``, which encodes each new word once; the length of the result is kept. A long text is cut into
-chunks of fixed size. What a chunk does depends on the state in which it is
-entered, that is on the piece left open before it; but only up to the first blank
-after a visible character, where every piece ends. A chunk's state map is
-therefore its head up to that blank, the count of everything inside, and the tail
-left open after the last one. Two neighbouring maps make one map, in any grouping,
-so a text's chunks are joined by a tree of pairs.
+A tokenizer file (byte-level BPE in JSON) is compiled into the machine of ``counting_machine``,
+whose arcs carry token counts. It reads each new word once, and the word's count is kept. A long
+text is cut into chunks of fixed size. What a chunk does depends on the state in which it is
+entered, that is on the piece left open before it; but only up to the first blank after a visible
+character, where every piece ends. A chunk's state map is therefore its head up to that blank, the
+count of everything inside, and the tail left open after the last one. Two neighbouring maps make
+one map, in any grouping, so a text's chunks are joined by a tree of pairs.
 
 Strings of special tokens inside a text are one token each. A NULL text counts as
 empty and has none.
@@ -26,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinlink.llm.bpe import PATTERN, WordCache, split_at_gaps
-from kinlink.llm.transducer import Transducer
+from kinlink.llm.counting_machine import CountingMachine
 
 CHUNK = 1 << 16
 LIMIT = 1024
@@ -57,10 +56,10 @@ class TokenCounter:
         for pair in spec["model"]["merges"]:
             a, b = pair if isinstance(pair, list) else pair.split(" ")
             ranks.setdefault(bytes(letters[c] for c in a + b), len(ranks))
-        machine, pieces = Transducer(ranks), regex.compile(PATTERN)
+        machine, pieces = CountingMachine(ranks), regex.compile(PATTERN)
 
         def count_pieces(part: str) -> int:
-            return sum(len(machine.encode(p.encode("utf-8", "replace"))) for p in pieces.findall(part))
+            return sum(machine.count(p.encode("utf-8", "replace")) for p in pieces.findall(part))
 
         self._pieces, self.chunk = count_pieces, chunk
         special = sorted((t["content"] for t in spec["added_tokens"]), key=len, reverse=True)
