@@ -36,33 +36,38 @@ class CountingMachine:
     def _forget(self) -> None:
         self.states: list[tuple[Start, ...]] = []
         self.numbers: dict[tuple[Start, ...], int] = {}
-        self.arcs: dict[tuple[int, int], tuple[int, int]] = {}
+        self.arcs: list[dict[int, tuple[int, int]]] = []
         self._number(((b"", NONE, 0),))
 
     def _number(self, state: tuple[Start, ...]) -> int:
         if state not in self.numbers:
             self.numbers[state] = len(self.states)
             self.states.append(state)
+            self.arcs.append({})
         return self.numbers[state]
 
     def _arc(self, state: int, byte: int) -> tuple[int, int]:
         """The next state, and what ``byte`` adds to the number of tokens."""
-        read = [(begun + bytes([byte]), last, fewer) for begun, last, fewer in self.states[state]]
-        ranks, follows = self.tokens.ranks, self.tokens.follows
-        token, added = next(
-            (ranks[begun], fewer + 1) for begun, last, fewer in read if begun in ranks and (last == NONE or follows(last, ranks[begun]))
-        )
-        going_on = tuple((begun, last, fewer - added) for begun, last, fewer in read if begun in self.unfinished)
+        ranks, letter, chosen, going_on = self.tokens.ranks, bytes((byte,)), None, []
+        for begun, last, fewer in self.states[state]:
+            begun += letter
+            if chosen is None and begun in ranks and (last == NONE or self.tokens.follows(last, ranks[begun])):
+                chosen, added = ranks[begun], fewer + 1
+            if begun in self.unfinished:
+                going_on.append((begun, last, fewer))
+        after = (*((begun, last, fewer - added) for begun, last, fewer in going_on), (b"", chosen, 0))
         if len(self.states) >= self.max_states:
             self._forget()
-            return self._number((*going_on, (b"", token, 0))), added
-        arc = self.arcs[state, byte] = self._number((*going_on, (b"", token, 0))), added
+            return self._number(after), added
+        arc = self.arcs[state][byte] = self._number(after), added
         return arc
 
     def count(self, data: bytes) -> int:
         """The number of tokens of one byte string."""
+        if data in self.tokens.ranks:
+            return 1
         state = total = 0
         for byte in data:
-            state, added = self.arcs.get((state, byte)) or self._arc(state, byte)
+            state, added = self.arcs[state].get(byte) or self._arc(state, byte)
             total += added
         return total
