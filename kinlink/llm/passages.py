@@ -40,15 +40,25 @@ BUCKET_BYTES, SHARD_BYTES, LEAST_PARTS = 16 << 20, 2 << 20, 256
 MOST_RUNS, FEW_RUNS = SHARD_BYTES >> 7, 4
 #: Stands for a missing doc_id, and for a string that no other document has.
 NONE = 2**63 - 1
-_SLICE = 1 << 20
+#: Strings whose keys are found at once; their hashes fit a processor's cache.
+_SLICE = 1 << 15
 _ODD = [np.uint64(x) for x in np.random.default_rng(50).integers(0, 2**63, 5, dtype=np.uint64) * np.uint64(2) + np.uint64(1)]
 
 
 def string_keys(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """For every string of ``length`` bytes, the least hash of the grams in it."""
+    keys = np.empty(max(0, len(data) - length + 1), np.int64)
+    for i in range(0, len(keys), _SLICE):
+        keys[i : i + _SLICE] = _slice_keys(data[i : i + _SLICE + length - 1], length)
+    return keys
+
+
+def _slice_keys(data: np.ndarray, length: int) -> np.ndarray:
     hashes, size = data.astype(np.uint64) + np.uint64(1), 1
     while size < GRAM:
-        hashes = hashes[:-size] * _ODD[size.bit_length() - 1] + hashes[size:]
+        left = hashes[:-size] * _ODD[size.bit_length() - 1]
+        left += hashes[size:]
+        hashes = left
         hashes ^= hashes >> np.uint64(29)
         size *= 2
     hashes *= _ODD[-1]
@@ -77,7 +87,7 @@ class Pack:
         n = len(self.data) - LENGTH + 1
         if n <= 0:
             return (np.zeros(0, np.int64),) * 4
-        keys = np.concatenate([string_keys(self.data[i : min(i + _SLICE, n) + LENGTH - 1]) for i in range(0, n, _SLICE)])
+        keys = string_keys(self.data)
         starts = self.ends - self.sizes
         edges = np.concatenate([starts, np.maximum(starts, self.ends - LENGTH + 1)])
         new = np.append(True, keys[1:] != keys[:-1])

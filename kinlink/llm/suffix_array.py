@@ -98,13 +98,29 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
     """For each suffix in text order, the letters it shares with the one before it in ``order``,
-    counted up to ``most``. Letters fit 16 bits; four are compared at once."""
-    shared = np.zeros(len(text), np.int32)
+    counted up to ``most``. Letters fit 16 bits.
+
+    Where the suffixes before two neighbours are neighbours too, the first shares one letter more than
+    the second, or none. So only the last one of such a row is compared letter by letter."""
+    before = np.full(len(text), -1, np.int64)
+    before[order[1:]] = order[:-1]
+    last = np.append(before[1:] != before[:-1] + 1, True)
+    same = (text == text[before]) & (before >= 0)
+    ends = np.flatnonzero(last & same)
+    shared = np.zeros(len(text), np.int64)
+    shared[ends] = _compared(text, before[ends], ends, most)
+    stops = np.flatnonzero(last | ~same)
+    stop = np.repeat(stops, np.diff(stops, prepend=-1))
+    return np.minimum(shared[stop] + stop - np.arange(len(text)), most)
+
+
+def _compared(text: np.ndarray, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
+    """The letters that the suffixes at ``a`` and ``b`` share, up to ``most``; four are compared at once."""
+    shared, left = np.zeros(len(a), np.int64), np.arange(len(a))
     padded = np.append(text, np.zeros(most + 4, text.dtype)).astype(np.uint64)
     four = sum(padded[i : len(padded) - 3 + i] << np.uint64(16 * i) for i in range(4))
-    a, b = order[:-1].astype(np.int64), order[1:].astype(np.int64)
     for i in range(0, most, 4):
         differ = four[a + i] ^ four[b + i]
-        shared[b] += sum((differ << np.uint64(48 - 16 * n)) == 0 for n in range(4))
-        a, b = a[differ == 0], b[differ == 0]
+        shared[left] += sum((differ << np.uint64(48 - 16 * n)) == 0 for n in range(4))
+        a, b, left = a[differ == 0], b[differ == 0], left[differ == 0]
     return np.minimum(shared, most)
