@@ -51,8 +51,9 @@ def find_exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def judge_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Text counts of every document, and whether it survives line-first cleaning."""
-    return line_quality(_table(spark, source_dir, "documents"))
+    """Text counts of every document, whether it survives line-first cleaning, and a digest of what is left of it."""
+    judged = line_quality(_table(spark, source_dir, "documents"))
+    return judged.withColumn("left_sha256", F.sha2("text", 256)).drop("text")
 
 
 def mix_document_sources(spark: SparkSession, source_dir: str) -> DataFrame:

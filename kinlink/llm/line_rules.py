@@ -8,11 +8,11 @@ Every line of a text (split at ``\n``) is judged on its own:
 * boilerplate: notices about cookies, scripts, rights or terms must not make up most
   of it. A notice is the sentence around such a phrase, up to ``NOTICE_WORDS`` words.
 
-Failing lines are removed. A document is rejected when what is removed holds
-more than ``MAX_LOST`` percent of its word characters, or when a base rule fails:
-fewer than ``MIN_WORDS`` words, or more than ``MAX_REPEATED`` percent of the words
-inside repeated runs of eight words. Lines without a word are ignored. A NULL
-text has no words and fails.
+Failing lines are removed first. Then the document is judged by what is left of it. It is
+rejected when the removed lines held more than ``MAX_LOST`` percent of its word characters,
+or when a base rule fails, for the whole text or for what is left: fewer than ``MIN_WORDS``
+words, or more than ``MAX_REPEATED`` percent of the words inside repeated runs of eight
+words. Lines without a word are ignored. A NULL text has no words and fails.
 
 Windows of eight words are compared by a 64-bit hash within one text.
 """
@@ -109,46 +109,61 @@ def _covered(starts: Column) -> Column:
     )
 
 
+def _windows(hashes: Column) -> Column:
+    """A hash of every window of words."""
+    return F.when(
+        F.size(hashes) >= WINDOW,
+        F.transform(
+            F.sequence(F.lit(0), F.size(hashes) - WINDOW),
+            lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(WINDOW)]),
+        ),
+    ).otherwise(F.array().cast("array<bigint>"))
+
+
+def _repeats(windows: Column) -> Column:
+    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0)).otherwise(_repeated_words(windows))
+
+
+def _base_fails(n_words: str, n_repeat_words: str) -> Column:
+    repeated = F.col(n_repeat_words).cast("bigint") * 100 > F.col(n_words).cast("bigint") * MAX_REPEATED
+    return (F.col(n_words) < MIN_WORDS) | repeated
+
+
 def line_quality(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, counts over the whole text, ``base_failed``,
-    ``kept`` and ``lost_chars`` (word characters in removed lines)."""
-    text, lines = F.col("text"), F.col("lines")
+    """Per row of ``docs``: ``doc_id``, counts over the whole text, ``base_failed``, ``kept``,
+    ``lost_chars`` (word characters in removed lines) and ``text``, what is left without these lines."""
+    text, lines, left = F.col("text"), F.col("lines"), F.col("left")
+    hashes = lambda t: F.transform(words(t), lambda w: F.xxhash64(w))
     counted = (
-        docs.select("doc_id", whole_text(F.col("text")).alias("text"))
+        docs.select("doc_id", whole_text(text).alias("text"))
+        .withColumn("left", clean_text(text))
         .withColumn("lines", F.filter(F.split(text, "\n"), lambda x: _visible(x) > 0))
-        .withColumn("word_hashes", F.transform(words(text), lambda w: F.xxhash64(w)))
+        .withColumn("word_hashes", hashes(text))
+        # Most texts lose no line; their words needn't be looked at again.
+        .withColumn("left_hashes", F.when(left != text, hashes(left)))
         .select(
             "doc_id",
+            "left",
             F.size("word_hashes").alias("n_words"),
+            F.size("left_hashes").alias("n_left"),
             _visible(text).alias("word_chars"),
+            (_visible(text) - _visible(left)).alias("lost_chars"),
             (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).alias("n_symbols"),
             (F.size(lines) - F.size(F.array_distinct(lines))).alias("n_dup_lines"),
-            F.aggregate(
-                F.filter(lines, line_fails), F.lit(0), lambda a, x: a + _visible(x)
-            ).alias("lost_chars"),
-            F.when(
-                F.size("word_hashes") >= WINDOW,
-                F.transform(
-                    F.sequence(F.lit(0), F.size("word_hashes") - WINDOW),
-                    lambda i: F.xxhash64(*[F.get("word_hashes", i + k) for k in range(WINDOW)]),
-                ),
-            ).otherwise(F.array().cast("array<bigint>")).alias("windows"),
+            _windows(F.col("word_hashes")).alias("windows"),
+            F.when(F.col("left_hashes").isNotNull(), _windows(F.col("left_hashes"))).alias("left_windows"),
         )
-        .withColumn(
-            "n_repeat_words",
-            F.when(F.size(F.array_distinct("windows")) == F.size("windows"), F.lit(0)).otherwise(
-                _repeated_words(F.col("windows"))
-            ),
-        )
-    )
-    failed = (F.col("n_words") < MIN_WORDS) | (
-        F.col("n_repeat_words").cast("bigint") * 100 > F.col("n_words").cast("bigint") * MAX_REPEATED
+        .withColumn("n_repeat_words", _repeats(F.col("windows")))
+        .withColumn("n_repeat_left", F.when(F.col("left_windows").isNotNull(), _repeats(F.col("left_windows"))))
     )
+    failed = _base_fails("n_words", "n_repeat_words")
+    left_fails = F.col("left_windows").isNotNull() & _base_fails("n_left", "n_repeat_left")
     lost = F.col("lost_chars").cast("bigint") * 100 > F.col("word_chars").cast("bigint") * MAX_LOST
     return counted.select(
         "doc_id",
         *[F.col(c).cast("bigint") for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         failed.alias("base_failed"),
-        (~failed & ~lost).alias("kept"),
+        (~failed & ~lost & ~left_fails).alias("kept"),
         F.col("lost_chars").cast("bigint"),
+        left.alias("text"),
     )
