@@ -88,8 +88,7 @@ def canonical(rows):
     return {(*a, counts[a], *best[a]) for a in words}
 
 
-@pytest.mark.parametrize("seed", range(4))
-def test_spellings_are_grouped_like_all_pairs(spark, seed):
+def spellings(seed):
     rng = random.Random(seed)
     word = lambda: rng.choice(["ROAD", "RD", "HIGH", "LOW", "FLAT", "MILL", "TOWN", "UK", "É"] + [f"NOTE{chr(65 + i)}" for i in range(12)])
     rows = []
@@ -97,5 +96,18 @@ def test_spellings_are_grouped_like_all_pairs(spark, seed):
         parts = [rng.choice(["1", "2", "1 2"] if rng.random() < 0.9 else [""])] + [word() for _ in range(rng.randrange(1, 9))]
         rng.shuffle(parts)
         rows.append((rng.choice(["A1 1AA", "A11AA", "B2"]), rng.choice([" ", "  ", " "]).join(parts)))
+    return rows
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_spellings_are_grouped_like_all_pairs(spark, seed):
+    rows = spellings(seed)
     found = canonicalize_addresses(spark.createDataFrame(rows, "std_post_code string, std_addr_lines string")).collect()
     assert len(found) == len(set(rows)) and {tuple(r) for r in found} == canonical(rows)
+
+
+@pytest.mark.parametrize("most_compared", [0, 70])
+def test_spellings_of_large_blocks_are_grouped_like_all_pairs(spark, most_compared):
+    rows = spellings(9)
+    found = canonicalize_addresses(spark.createDataFrame(rows, "std_post_code string, std_addr_lines string"), most_compared).collect()
+    assert len(found) == len(set(rows)) and {tuple(r) for r in found} == canonical(rows)
