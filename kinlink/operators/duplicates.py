@@ -5,8 +5,9 @@ matters: which of five other values agree. A two-class model (duplicates and oth
 in which values agree independently of each other) is fitted to the patterns by
 expectation-maximisation, and gives each pattern its probability.
 
-There are 32 patterns, and their counts follow from the sizes of groups, so that a block with very many
-customers is never listed pair by pair. Only pairs that are reported are joined.
+In a block of up to ``MOST_PAIRED`` customers the pairs are compared where they lie. A block with more is never
+listed pair by pair: there are 32 patterns, and their counts follow from the sizes of groups. Only
+its pairs that are reported are joined.
 """
 
 from __future__ import annotations
@@ -18,11 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinlink.operators.pairs import count_agreeing_pairs
+from kinlink.session import broadcast_if_small, reliable_checkpoint
 
 BLOCK = ["std_lname", "std_post_code"]
 COMPARED = ["std_title", "std_fname", "std_mnames", "std_addr_lines", "std_email_id"]
 ROUNDS = 20
 LEAST_PROBABILITY = 0.95
+#: Customers of one block whose pairs are listed.
+MOST_PAIRED = 128
 
 #: The positions in ``COMPARED`` on which a pair agrees.
 Pattern = frozenset
@@ -39,9 +43,44 @@ def candidates(customers: DataFrame) -> DataFrame:
     return customers.where(_present(BLOCK[0]) & _present(BLOCK[1])).select("customer_id", *BLOCK, *values)
 
 
-def pattern_counts(customers: DataFrame) -> dict[Pattern, int]:
+def _by_block_size(rows: DataFrame, most: int) -> tuple[DataFrame, DataFrame | None]:
+    """Candidates in blocks of up to ``most`` customers, and those in larger ones, if any."""
+    large = reliable_checkpoint(rows.groupBy(*BLOCK).count().where(F.col("count") > most).select(*BLOCK))
+    if large.isEmpty():
+        return rows, None
+    large = broadcast_if_small(large)
+    return rows.join(large, BLOCK, "left_anti"), rows.join(large, BLOCK, "left_semi")
+
+
+def _code(agree: list[Column]) -> Column:
+    """A pattern as a number: one bit for each value that agrees."""
+    return reduce(Column.__add__, [F.when(same, 1 << i).otherwise(0) for i, same in enumerate(agree)])
+
+
+def _listed_pairs(rows: DataFrame) -> DataFrame:
+    """All pairs within blocks: ``customer_id_a``, ``customer_id_b`` and the ``code`` of their pattern."""
+    blocks = rows.groupBy(*BLOCK).agg(F.collect_list(F.struct("customer_id", *COMPARED)).alias("members")).where(F.size("members") > 1)
+
+    def pair(a: Column, b: Column) -> Column:
+        agree = [F.coalesce(a[c] == b[c], F.lit(False)) for c in COMPARED]
+        ids = a["customer_id"], b["customer_id"]
+        return F.struct(F.least(*ids).alias("customer_id_a"), F.greatest(*ids).alias("customer_id_b"), _code(agree).alias("code"))
+
+    later = lambda i: F.slice("members", i + 2, F.size("members"))
+    pairs = F.transform("members", lambda a, i: F.transform(later(i), lambda b: pair(a, b)))
+    return blocks.select(F.explode(F.flatten(pairs)).alias("pair")).select("pair.*")
+
+
+def pattern_counts(customers: DataFrame, most_paired: int = MOST_PAIRED) -> dict[Pattern, int]:
     """How many candidate pairs have each pattern."""
-    same = candidates(customers).groupBy(*BLOCK, *COMPARED).agg(F.count("*").alias("n"))
+    small, large = _by_block_size(candidates(customers), most_paired)
+    listed = {row.code: row["count"] for row in _listed_pairs(small).groupBy("code").count().collect()}
+    counted = _counts_by_group_size(large) if large is not None else {}
+    return {p: listed.get(sum(1 << i for i in p), 0) + counted.get(p, 0) for p in PATTERNS}
+
+
+def _counts_by_group_size(rows: DataFrame) -> dict[Pattern, int]:
+    same = rows.groupBy(*BLOCK, *COMPARED).agg(F.count("*").alias("n"))
     # For each set of values: the customers that have all of them, so that groups hold the pairs that agree on them.
     sets = F.array(*[
         F.when(reduce(Column.__and__, [F.col(COMPARED[i]).isNotNull() for i in p], F.lit(True)),
@@ -80,25 +119,33 @@ def match_probabilities(counts: dict[Pattern, int], rounds: int = ROUNDS) -> dic
     return {q: posterior(q, p, m, u) for q in counts}
 
 
-def find_duplicate_customers(customers: DataFrame, least: float = LEAST_PROBABILITY) -> DataFrame:
+def find_duplicate_customers(customers: DataFrame, least: float = LEAST_PROBABILITY, most_paired: int = MOST_PAIRED) -> DataFrame:
     """Pairs of customers (``customer_id_a`` below ``customer_id_b``) that are the same person with a
-    ``match_probability`` of ``least`` or more, learned from all candidate pairs."""
-    probabilities = {q: v for q, v in match_probabilities(pattern_counts(customers)).items() if v >= least}
-    found = customers.sparkSession.createDataFrame([], "customer_id_a long, customer_id_b long, match_probability double")
+    ``match_probability`` of ``least`` or more, learned from all candidate pairs. The result doesn't depend on
+    ``most_paired``."""
+    probabilities = {q: v for q, v in match_probabilities(pattern_counts(customers, most_paired)).items() if v >= least}
     if not probabilities:
-        return found
-    rows = candidates(customers)
+        return customers.sparkSession.createDataFrame([], "customer_id_a long, customer_id_b long, match_probability double")
+    by_code = F.create_map(*[F.lit(v) for q, p in probabilities.items() for v in (sum(1 << i for i in q), p)])
+    small, large = _by_block_size(candidates(customers), most_paired)
+    found = _listed_pairs(small).where("customer_id_a < customer_id_b")
+    if large is not None:
+        found = found.unionByName(_joined_pairs(large, list(probabilities)))
+    return found.select("customer_id_a", "customer_id_b", by_code[F.col("code")].alias("match_probability")).where(
+        F.col("match_probability").isNotNull())
+
+
+def _joined_pairs(rows: DataFrame, patterns: list[Pattern]) -> DataFrame:
+    """Like ``_listed_pairs``, but only pairs that agree on all values of one of the ``patterns`` or more. They are joined
+    on the smallest of these sets, each pair once."""
     a, b = (rows.select(*[F.col(c).alias(f"{c}_{side}") for c in rows.columns]) for side in "ab")
     agree = [F.coalesce(F.col(f"{c}_a") == F.col(f"{c}_b"), F.lit(False)) for c in COMPARED]
     agree_on = lambda pattern: reduce(Column.__and__, [agree[i] for i in pattern], F.lit(True))
-    code = reduce(Column.__add__, [F.when(same, 1 << i).otherwise(0) for i, same in enumerate(agree)])
-    probability = F.create_map(*[F.lit(v) for q, p in probabilities.items() for v in (sum(1 << i for i in q), p)])[code]
-
-    # Pairs are joined on the smallest sets of values that make them likely, each pair once.
-    smallest = [q for q in probabilities if not any(other < q for other in probabilities)]
+    smallest = [q for q in patterns if not any(other < q for other in patterns)]
+    found = []
     for at, pattern in enumerate(smallest):
         keys = BLOCK + [COMPARED[i] for i in sorted(pattern)]
         conditions = [F.col(f"{k}_a") == F.col(f"{k}_b") for k in keys] + [~agree_on(q) for q in smallest[:at]]
         pairs = a.join(b, reduce(Column.__and__, conditions, F.col("customer_id_a") < F.col("customer_id_b")))
-        found = found.unionByName(pairs.select("customer_id_a", "customer_id_b", probability.alias("match_probability")))
-    return found.where(F.col("match_probability").isNotNull())
+        found.append(pairs.select("customer_id_a", "customer_id_b", _code(agree).alias("code")))
+    return reduce(DataFrame.unionByName, found)

@@ -63,6 +63,15 @@ def test_a_block_of_many_customers_is_only_counted(spark):
     assert sum(counts.values()) == n * (n - 1) // 2 and min(counts.values()) >= 0
 
 
+@pytest.mark.parametrize("most_paired", [0, 9])
+def test_large_blocks_are_matched_like_small_ones(spark, most_paired):
+    rows = people(random.Random(5), 70)
+    customers = spark.createDataFrame(rows, CUSTOMER)
+    assert du.pattern_counts(customers, most_paired) == du.pattern_counts(customers)
+    found, expected = (du.find_duplicate_customers(customers, 0.5, most) for most in (most_paired, du.MOST_PAIRED))
+    assert sorted(found.collect()) == sorted(expected.collect())
+
+
 def test_no_candidates(spark):
     assert du.find_duplicate_customers(spark.createDataFrame([(1, "LEE", "A1", *[None] * 5), (2, None, "A1", *["x"] * 5)], CUSTOMER)).count() == 0
 
