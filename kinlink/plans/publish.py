@@ -90,19 +90,22 @@ def publish_details_frame(staged_details: DataFrame, params: RunParameters) -> D
 
 
 def write_stage_tables(resolution: Resolution, targets: PublishTargets) -> None:
-    sinks.replace_table(resolution.staged_customers, targets.staged_customers)
     # Every combined row has one detail row; the combined rows are materialised, so counting them is cheap.
-    sinks.replace_table(resolution.details, targets.staged_details, sinks.file_limit(resolution.combined.count()))
+    files = sinks.file_limit(resolution.combined.count())
+    # Numbered customers lie evenly and in order, so they are written where they are.
+    sinks.replace_table(resolution.staged_customers.coalesce(files), targets.staged_customers, as_is=True)
+    sinks.replace_table(sinks.spread_over(resolution.details, files), targets.staged_details, as_is=True)
 
 
 def publish(spark: SparkSession, targets: PublishTargets, params: RunParameters) -> None:
-    """Write the run date's partitions from the staged tables: customers first."""
+    """Write the run date's partitions from the staged tables, file by file: customers first."""
     staged_customers = sinks.read_table(spark, targets.staged_customers, sinks.STAGED_CUSTOMERS_SCHEMA)
     staged_details = sinks.read_table(spark, targets.staged_details, sinks.STAGED_DETAILS_SCHEMA)
-    sinks.replace_partitions(publish_customers_frame(staged_customers, params), targets.customer_master,
-                             ["record_date"])
-    sinks.replace_partitions(publish_details_frame(staged_details, params), targets.match_details,
-                             ["record_date"], sinks.file_limit(staged_details.count()))
+    with sinks.whole_files(spark):
+        sinks.replace_partitions(publish_customers_frame(staged_customers, params), targets.customer_master,
+                                 ["record_date"], as_is=True)
+        sinks.replace_partitions(publish_details_frame(staged_details, params), targets.match_details,
+                                 ["record_date"], as_is=True)
 
 
 def run_identity_job(tables: SourceTables, targets: PublishTargets, params: RunParameters) -> DataFrame:

@@ -5,12 +5,15 @@ partition overwrite, so a run replaces only its own date and a run with no
 rows leaves the existing partition alone. Writers let adaptive execution size
 the files and cap their rows. Match details are the largest table and are read by
 others: ``file_limit`` spreads them over a fixed number of tasks instead, which
-write one file each, so their number is bounded at any size.
+write one file each, so their number is bounded at any size. Rows that already lie
+well (``as_is``), such as those of a staged table read within ``whole_files``, are
+written where they are, without another shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +22,7 @@ from pyspark.sql import types as T
 MAX_RECORDS_PER_FILE = 5_000_000
 # Match details: most files per date, and the rows from which another file is begun.
 MAX_DETAIL_FILES = 100
-DETAIL_ROWS_PER_FILE = 1_000_000
+DETAIL_ROWS_PER_FILE = 200_000
 
 CUSTOMER_MASTER_SCHEMA = T.StructType(
     [T.StructField("customer_id", T.LongType())]
@@ -77,21 +80,36 @@ def spread_over(df: DataFrame, files: int) -> DataFrame:
     return df.repartition(files, F.xxhash64(*df.columns))
 
 
-def _writer(df: DataFrame, files: int | None):
-    if files is not None:
-        return spread_over(df, files).write.mode("overwrite")
+@contextmanager
+def whole_files(spark: SparkSession) -> Iterator[None]:
+    """Tables read and written inside are read by one task per file, neither cut nor packed together, so
+    a copy has the files of its original. The session's own settings come back after."""
+    settings = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before = {key: spark.conf.get(key) for key in settings}
+    for key in settings:
+        spark.conf.set(key, "1t")
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def _writer(df: DataFrame, as_is: bool):
+    if as_is:
+        return df.write.mode("overwrite")
     return df.hint("rebalance").write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
 
 
-def replace_table(df: DataFrame, path: str, files: int | None = None) -> None:
-    """Replace an unpartitioned Parquet table completely, with at most ``files`` files if given."""
-    _writer(df, files).parquet(path)
+def replace_table(df: DataFrame, path: str, as_is: bool = False) -> None:
+    """Replace an unpartitioned Parquet table completely; ``as_is`` writes a file per partition of ``df``."""
+    _writer(df, as_is).parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], files: int | None = None) -> None:
-    """Replace only the partitions of ``path`` that receive rows, each with at most ``files`` files if
-    given; keep the rest."""
-    _writer(df, files).option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
+def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], as_is: bool = False) -> None:
+    """Replace only the partitions of ``path`` that receive rows and keep the rest; ``as_is`` writes at most a
+    file per partition of ``df`` into each."""
+    _writer(df, as_is).option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

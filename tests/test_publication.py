@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from kinlink.plans import publish as pb
 from kinlink.plans.pipeline import resolve
+from kinlink.sources import sinks
+from kinlink.sources.tables import SourceTables
 
+from .conftest import data_root
 from .fixtures import golden_tables
 from .helpers import rows_of
 
@@ -65,3 +68,21 @@ def test_stage_by_day_replaces_only_its_day(spark, scratch):
     back = pb.write_stage_by_day(details, folder, _params(1, 3))
     assert sorted(r[0] for r in back.groupBy("dl_day").count().collect()) == [2, 3]
     assert back.count() == 30
+
+
+def _files(df):
+    """The customer IDs that each data file holds."""
+    rows = df.groupBy("_metadata.file_path").agg(F.sort_array(F.collect_list("customer_id")).alias("ids"))
+    return sorted(r.ids for r in rows.collect())
+
+
+def test_published_files_are_copies_of_the_staged_ones(spark, scratch, monkeypatch):
+    """Publishing changes columns only, so no row moves to another task."""
+    monkeypatch.setattr(sinks, "DETAIL_ROWS_PER_FILE", 300)
+    targets = pb.PublishTargets.under(str(scratch))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    pb.run_identity_job(SourceTables.from_dir(spark, str(data_root() / "sf0.001")), targets, _params(1, 3))
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+    for staged, published in ((targets.staged_customers, targets.customer_master), (targets.staged_details, targets.match_details)):
+        found = _files(spark.read.parquet(staged))
+        assert len(found) > 1 and _files(spark.read.parquet(published)) == found
