@@ -44,15 +44,16 @@ def run_catalog_job(spark: SparkSession, schema: str, params: RunParameters) ->
     match details for the run date. Customers are published first, and a rerun writes the same tables."""
     resolution = resolve(source_tables(spark, schema))
     files = sinks.file_limit(resolution.combined.count())
-    resolution.staged_customers.hint("rebalance").write.mode("overwrite").saveAsTable(f"{schema}.{STAGED_CUSTOMERS}")
+    resolution.staged_customers.coalesce(files).write.mode("overwrite").saveAsTable(f"{schema}.{STAGED_CUSTOMERS}")
     sinks.spread_over(resolution.details, files).write.mode("overwrite").saveAsTable(f"{schema}.{STAGED_DETAILS}")
 
     create_published_table(spark, f"{schema}.{CUSTOMERS}", sinks.CUSTOMER_MASTER_SCHEMA)
     create_published_table(spark, f"{schema}.{DETAILS}", sinks.MATCH_DETAILS_SCHEMA)
     customers = publish_customers_frame(spark.table(f"{schema}.{STAGED_CUSTOMERS}"), params)
-    replace_date(customers.hint("rebalance"), f"{schema}.{CUSTOMERS}", params.record_date)
     details = publish_details_frame(spark.table(f"{schema}.{STAGED_DETAILS}"), params)
-    replace_date(sinks.spread_over(details, files), f"{schema}.{DETAILS}", params.record_date)
+    with sinks.whole_files(spark):
+        replace_date(customers, f"{schema}.{CUSTOMERS}", params.record_date)
+        replace_date(details, f"{schema}.{DETAILS}", params.record_date)
 
 
 def output_report(spark: SparkSession, schema: str, names: Sequence[str] = (STAGED_CUSTOMERS, STAGED_DETAILS, CUSTOMERS, DETAILS)) -> DataFrame:

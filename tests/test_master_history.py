@@ -108,6 +108,10 @@ def test_catalog_job_keeps_other_dates_and_can_run_again(spark, monkeypatch):
 
     schema = [r.namespace for r in spark.sql("SHOW SCHEMAS").collect() if r.namespace.startswith("catalog_")][-1]
     rows = lambda: {t: sorted(map(str, spark.table(f"{schema}.{t}").collect())) for t in (catalog.CUSTOMERS, catalog.DETAILS)}
+    files = lambda t: sorted(r.ids for r in spark.table(f"{schema}.{t}").groupBy("_metadata.file_path").agg(
+        F.sort_array(F.collect_list("customer_id")).alias("ids")).collect())
+    staged = files(catalog.STAGED_DETAILS)
+    assert len(staged) == 5 and files(catalog.DETAILS) == staged  # published file by file, without moving rows
     before = rows()
     catalog.run_catalog_job(spark, schema, jobs.YEAR_END_RUN)
     assert rows() == before
