@@ -18,7 +18,7 @@ from kinlink.operators.resolve import CUSTOMER_PARTS, IDENTITY_PARTS
 from kinlink.plans.pipeline import usable_exclusions
 from kinlink.plans.publish import CUSTOMER_MASTER_COLUMNS, RunParameters, add_audit_columns
 from kinlink.session import broadcast_if_small, reliable_checkpoint
-from kinlink.sources.sinks import replace_partitions
+from kinlink.sources.sinks import file_limit, replace_partitions
 from kinlink.sources.tables import RECORD_KEY, SourceTables, has_full_name
 
 NAMES = IDENTITY_PARTS[:4]
@@ -75,14 +75,13 @@ def quarterly_customers(tables: SourceTables) -> DataFrame:
     quarters = sorted(row.quarter for row in landed[0].union(landed[1]).union(landed[2]).distinct().collect() if row.quarter)
     if not quarters:
         return tables.accounts.sparkSession.createDataFrame([], "record_date string, customer_id long, " + ", ".join(f"{c} string" for c in CUSTOMER_PARTS))
-    runs = F.filter(F.array(*map(F.lit, quarters)), lambda q: (q >= F.col("since")) & (F.col("until").isNull() | (q < F.col("until"))))
-    last_day = F.date_format(F.last_day(F.add_months("quarter", 2)), "yyyy-MM-dd")
-    rows = held_identities(tables).select(*CUSTOMER_PARTS, F.explode(runs).alias("quarter"))
-    rows = rows.select(last_day.alias("record_date"), *CUSTOMER_PARTS).distinct()
-    numbered = assign_gap_free_ids(rows, ["record_date", *CUSTOMER_PARTS], "place")
-    before = numbered.groupBy("record_date").agg((F.min("place") - 1).alias("before"))  # one row per snapshot
-    return numbered.join(F.broadcast(before), "record_date").select(
-        "record_date", (F.col("place") - F.col("before")).alias("customer_id"), *CUSTOMER_PARTS)
+    # An identity can be held by many rows, but only over a few different spans of quarters.
+    held = held_identities(tables).groupBy(*CUSTOMER_PARTS).agg(F.collect_set(F.struct("since", "until")).alias("spans"))
+    in_span = lambda q: lambda s: (q >= s["since"]) & (s["until"].isNull() | (q < s["until"]))
+    runs = F.filter(F.array(*map(F.lit, quarters)), lambda q: F.exists("spans", in_span(q)))
+    dates = F.transform(runs, lambda q: F.date_format(F.last_day(F.add_months(q, 2)), "yyyy-MM-dd"))
+    return assign_gap_free_ids(held.select(dates.alias("record_date"), *CUSTOMER_PARTS), CUSTOMER_PARTS, each="record_date").select(
+        "record_date", "customer_id", *CUSTOMER_PARTS)
 
 
 def write_snapshots(snapshots: DataFrame, master: str, params: RunParameters) -> None:
@@ -90,4 +89,6 @@ def write_snapshots(snapshots: DataFrame, master: str, params: RunParameters) ->
     dated = snapshots.withColumnRenamed("record_date", "snapshot_date")
     rows = add_audit_columns(dated, params, mobile_no="", daytime_phone="", evening_phone="", active_ind="Y")
     rows = rows.withColumn("record_date", F.col("snapshot_date"))
-    replace_partitions(rows.select(*CUSTOMER_MASTER_COLUMNS), master, ["record_date"])
+    # Numbered customers lie evenly and in order, so they are written where they are.
+    files = file_limit(snapshots.count())
+    replace_partitions(rows.select(*CUSTOMER_MASTER_COLUMNS).coalesce(files), master, ["record_date"], as_is=True)

@@ -38,3 +38,12 @@ def test_equals_row_number_for_any_layout(spark):
 def test_start_offset(spark):
     df = spark.createDataFrame([("x", "1"), ("y", "2")], "a string, b string")
     assert [r[0] for r in assign_gap_free_ids(df, COLS, start=41).orderBy("customer_id").collect()] == [41, 42]
+
+
+def test_rows_are_numbered_apart_for_each_value(spark):
+    rows = [(*row, [d for d in "xyz" if i % 3 != "xyz".index(d)] if i % 5 else []) for i, row in enumerate(_rows(3))]
+    df = spark.createDataFrame(rows, "a string, b string, day array<string>").repartition(3)
+    got = assign_gap_free_ids(df, COLS, num_partitions=5, each="day")
+    window = Window.partitionBy("day").orderBy(F.col("a").asc_nulls_first(), F.col("b").asc_nulls_first())
+    ref = df.withColumn("day", F.explode("day")).select(F.row_number().over(window).cast("bigint").alias("customer_id"), *COLS, "day")
+    assert sorted(map(str, got.select(*ref.columns).collect())) == sorted(map(str, ref.collect()))
