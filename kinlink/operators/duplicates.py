@@ -80,7 +80,8 @@ def pattern_counts(customers: DataFrame, most_paired: int = MOST_PAIRED) -> dict
 
 
 def _counts_by_group_size(rows: DataFrame) -> dict[Pattern, int]:
-    same = rows.groupBy(*BLOCK, *COMPARED).agg(F.count("*").alias("n"))
+    # Dealt by block once: all groups lie within blocks, so the rows for 32 sets aren't shuffled.
+    same = rows.repartition(*BLOCK).groupBy(*BLOCK, *COMPARED).agg(F.count("*").alias("n"))
     # For each set of values: the customers that have all of them, so that groups hold the pairs that agree on them.
     sets = F.array(*[
         F.when(reduce(Column.__and__, [F.col(COMPARED[i]).isNotNull() for i in p], F.lit(True)),

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinlink.operators import duplicates as du
+from kinlink.operators.pairs import count_agreeing_pairs
 from kinlink.operators.rule_quality import RULES, compare_match_rules
 
 CUSTOMER = "customer_id long, std_lname string, std_post_code string, " + ", ".join(f"{c} string" for c in du.COMPARED)
@@ -96,3 +97,17 @@ def test_rule_quality_equals_all_pairs(spark):
 def test_rules_without_rows(spark):
     rows = compare_match_rules(spark.createDataFrame([], LABELLED)).collect()
     assert {(r.rule, r.true_pairs, r.predicted_pairs, r.precision, r.recall) for r in rows} == {(rule, 0, 0, None, None) for rule in RULES}
+
+
+def test_large_blocks_are_shuffled_once_for_all_sets_of_values(spark, monkeypatch):
+    rows = spark.createDataFrame(people(random.Random(5), 60), CUSTOMER)
+    plans = []
+
+    def counted(groups, keys, by, weight):
+        plans.append(groups.groupBy(*by, *keys).count()._jdf.queryExecution().executedPlan().toString())
+        return count_agreeing_pairs(groups, keys, by, weight)
+
+    monkeypatch.setattr(du, "count_agreeing_pairs", counted)
+    du.pattern_counts(rows, most_paired=2)
+    assert [plan.split("Initial Plan")[-1].count("Exchange hashpartitioning(std_lname") for plan in plans] == [1]
+    assert "hashpartitioning(agreed" not in plans[0]
