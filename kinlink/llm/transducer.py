@@ -66,16 +66,20 @@ class Transducer:
         """Whether nothing is ever joined across the seam of two tokens. Joins happen by
         rank, the leftmost first."""
         left, right = self._edge(last, 1), self._edge(token, 0)
-        i = j = 0
+        tokens, rank_of, i, j = self.tokens, self.ranks.get, 0, 0
+        ends_left, ends_right = len(left) - 1, len(right) - 1
         while True:
-            across = self._joined(left[i], right[j])
-            grows_left = left[i + 1] if i + 1 < len(left) else math.inf
-            grows_right = right[j + 1] if j + 1 < len(right) else math.inf
+            across = rank_of(tokens[left[i]] + tokens[right[j]], math.inf)
+            grows_left = left[i + 1] if i < ends_left else math.inf
+            grows_right = right[j + 1] if j < ends_right else math.inf
             if across < grows_left and across <= grows_right:
                 return False
-            if grows_left == grows_right == math.inf:
+            if i == ends_left and j == ends_right:
                 return True
-            i, j = (i + 1, j) if grows_left <= grows_right else (i, j + 1)
+            if grows_left <= grows_right:
+                i += 1
+            else:
+                j += 1
 
     def follows(self, last: int, token: int) -> bool:
         """Whether the machine has an arc from the state ``last`` that writes ``token``."""

@@ -39,6 +39,12 @@ def test_counts_equal_plain_merging(max_states):
             assert machine.count(data) == merged_size(ranks, data), (ranks, data)
 
 
+def test_neighbours_are_compared_only_where_tokens_compete():
+    machine = CountingMachine({b"a": 0, b"b": 1, b"c": 2, b"ab": 3})
+    assert machine.count(b"cbacbbca") == 8 and not machine.tokens.arcs
+    assert machine.count(b"cabab") == 3 and machine.tokens.arcs
+
+
 def test_table_of_counts(spark):
     texts = {
         1: None, 2: "", 3: " ", 4: "don't  stop\n\nnow ", 5: "naïve 日本語 🙂", 6: "x" * 20_000, 7: "word " * 1024, 8: "word " * 1023 + "word",
