@@ -65,10 +65,10 @@ def _canonical(pairs: DataFrame, a: str, b: str) -> DataFrame:
 
 def _attach_smallest(pairs: DataFrame, smallest: DataFrame, hot_rows: int | None) -> DataFrame:
     """(``v``, ``m``) for every pair (``u``, ``v``), where ``m`` is the value
-    ``smallest`` holds for ``u``. A vertex with more than ``hot_rows`` pairs (the
+    ``smallest`` (materialised) holds for ``u``. A vertex with more than ``hot_rows`` pairs (the
     centre of a placeholder's star, or the root of a large component in later
     rounds) is joined by a checked broadcast, so its pairs never meet in one task."""
-    per_vertex = reliable_checkpoint(smallest).withColumnRenamed("u", "_u")
+    per_vertex = smallest.withColumnRenamed("u", "_u")
     kwargs = {} if hot_rows is None else {"hot_rows": hot_rows}
     hot, cold = join_with_hot_split(pairs, per_vertex, ["u"], ["_u"], "_pairs", **kwargs)
     return hot.select("v", "m").unionByName(cold.select("v", "m"))
@@ -78,35 +78,37 @@ def _large_star(edges: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """Every neighbour larger than u is re-attached to the smallest of u's
     neighbourhood (u included)."""
     nb = _both_ways(edges)
-    smallest = nb.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"), F.count(F.lit(1)).alias("_pairs"))
+    smallest = reliable_checkpoint(
+        nb.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"), F.count(F.lit(1)).alias("_pairs"))
+    )
     return _canonical(_attach_smallest(nb.where(F.col("v") > F.col("u")), smallest, hot_rows), "v", "m")
 
 
 def _small_star(edges: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """u and its neighbours not larger than u are attached to the smallest of them."""
     lower = _both_ways(edges).where(F.col("v") < F.col("u"))
-    smallest = lower.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("_pairs"))
+    smallest = reliable_checkpoint(lower.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("_pairs")))
     moved = _attach_smallest(lower, smallest, hot_rows).select(F.col("v").alias("x"), "m")
     own = smallest.select(F.col("u").alias("x"), "m")
     return _canonical(moved.unionByName(own), "x", "m")
 
 
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    """Whether two distinct edge sets are equal: one outer join, stopping at
-    the first edge found on one side only."""
-    joined = a.withColumn("_a", F.lit(True)).join(b.withColumn("_b", F.lit(True)), ["src", "dst"], "full_outer")
-    return joined.where(F.col("_a").isNull() | F.col("_b").isNull()).limit(1).count() == 0
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every component is a star around its smallest vertex, which no further round
+    would change: each vertex then has one centre, a centre having itself."""
+    centres = edges.select(F.col("dst").alias("v"), F.col("src").alias("m")).unionByName(
+        edges.select(F.col("src").alias("v"), F.col("src").alias("m"))
+    )
+    return centres.groupBy("v").agg(F.min("m").alias("a"), F.max("m").alias("b")).where("a < b").limit(1).count() == 0
 
 
 def star_components(edges: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """(``vertex``, ``root``) for every vertex of ``edges``, root = component minimum."""
     current = reliable_checkpoint(_canonical(edges, "src", "dst"))
-    while True:
-        nxt = reliable_checkpoint(_small_star(_large_star(current, hot_rows), hot_rows))
-        unchanged = _same_edges(nxt, current)
-        current = nxt
-        if unchanged:
-            break
+    while not _are_stars(current):
+        # The small star reads its edges several times.
+        larger = reliable_checkpoint(_large_star(current, hot_rows))
+        current = reliable_checkpoint(_small_star(larger, hot_rows))
     members = current.select(F.col("dst").alias("vertex"), F.col("src").alias("root"))
     roots = current.select(F.col("src").alias("vertex"), F.col("src").alias("root")).distinct()
     return members.unionByName(roots)

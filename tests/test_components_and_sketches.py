@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from kinlink.operators import components
 from kinlink.operators.approx import (
     approx_distinct_emails_per_domain,
     approx_distinct_identities,
@@ -69,6 +70,19 @@ def test_components_with_hot_vertices_equal_union_find(spark):
     assert {r[0]: (r[1], r[2]) for r in got} == _union_find(rows)
 
 
+def test_rounds_end_as_soon_as_components_are_stars(spark, monkeypatch):
+    rounds, large_star = [], components._large_star
+    monkeypatch.setattr(components, "_large_star", lambda *args: rounds.append(1) or large_star(*args))
+    for edges, roots, most in (
+        ([(1, 2), (1, 3), (4, 5)], {1: 1, 2: 1, 3: 1, 4: 4, 5: 4}, 0),
+        ([(1, 2), (2, 3)], {1: 1, 2: 1, 3: 1}, 1),  # a centre that is a member elsewhere
+        ([(1, 3), (2, 3)], {1: 1, 2: 1, 3: 1}, 1),  # a member of two stars
+    ):
+        rounds.clear()
+        found = components.star_components(spark.createDataFrame(edges, "src bigint, dst bigint")).collect()
+        assert sorted(map(tuple, found)) == sorted(roots.items()) and len(rounds) == most
+
+
 def _report_by_hand(rows, link_rows):
     comp = _union_find(rows)
     members = {}
