@@ -474,7 +474,7 @@ def rerun_identity_job_same_day(spark: SparkSession, source_dir: str) -> DataFra
     master folder, since the given tables are never written to."""
     targets = pb.PublishTargets.under(work_dir(spark, "rerun"))
     history = _read(spark, source_dir, "customer_history").select(*pb.CUSTOMER_MASTER_COLUMNS)
-    sk.replace_partitions(history, targets.customer_master, ["record_date"])
+    sk.replace_partitions(history, targets.customer_master, ["record_date"], as_is=True)
     pb.run_identity_job(_tables(spark, source_dir), targets, RERUN)
     return pb.read_customer_master(spark, targets.customer_master)
 
@@ -507,7 +507,7 @@ def apply_exclusions_to_master(spark: SparkSession, source_dir: str) -> DataFram
     copied into a new master folder, since the given tables are never written to."""
     master = f"{work_dir(spark, 'suppressed')}/customer"
     history = _read(spark, source_dir, "customer_history").select(*pb.CUSTOMER_MASTER_COLUMNS)
-    sk.replace_partitions(history, master, ["record_date"])
+    sk.replace_partitions(history, master, ["record_date"], as_is=True)
     sp.suppress_in_master(spark, master, _read(spark, source_dir, "email_exclusions"), YEAR_END)
     return pb.read_customer_master(spark, master)
 

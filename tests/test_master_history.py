@@ -13,6 +13,7 @@ from kinlink.plans import backfill, catalog, jobs, publish, suppression
 from kinlink.sources import sinks
 from kinlink.sources.tables import SourceTables
 from tests.conftest import data_root
+from tests.fixtures import golden_tables
 
 WHEN = datetime(2026, 12, 31, tzinfo=timezone.utc)
 PARTS = ", ".join(f"{c} string" for c in CUSTOMER_PARTS)
@@ -115,3 +116,17 @@ def test_catalog_job_keeps_other_dates_and_can_run_again(spark, monkeypatch):
     before = rows()
     catalog.run_catalog_job(spark, schema, jobs.YEAR_END_RUN)
     assert rows() == before
+
+
+def test_history_is_copied_without_moving_its_rows(spark, scratch):
+    """The copy has the files of its original, as no row goes to another task."""
+    tables = golden_tables(spark)
+    for name in ("accounts", "locations", "contacts", "email_exclusions"):
+        getattr(tables, name).write.parquet(f"{scratch}/{name}.parquet")
+    for i in range(3):
+        rows = snapshot_rows(spark, [("2025-01-31", i, identity(f"FILE{i}"))])
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch}/customer_history.parquet")
+    for job in (jobs.rerun_identity_job_same_day, jobs.apply_exclusions_to_master):
+        past = job(spark, str(scratch)).where("record_date = '2025-01-31'")
+        assert sorted(r.std_lname for r in past.collect()) == ["FILE0", "FILE1", "FILE2"]
+        assert past.select(F.input_file_name()).distinct().count() == 3
