@@ -3,7 +3,8 @@
 A text is cut by the tokenizer's split pattern and every piece is encoded by the
 finite-state transducer of ``transducer``. As no piece goes on over white space
 that follows a visible character, a text is first cut at those blanks, and the
-result for a word is remembered: the pattern only runs over new words.
+result for a word is remembered: the pattern only runs over new words. Most of these
+are known ones with other marks or line breaks, so the results for pieces are kept too.
 
 Decoding is a stream: tokens come in, their bytes pass an incremental UTF-8
 decoder, and characters go out as soon as their last byte is there. A NULL text
@@ -32,6 +33,8 @@ from kinlink.llm.transducer import Transducer, read_ranks
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_WORDS = 250_000
+#: Encoded words that are remembered, and encoded pieces without a blank before them.
+MAX_ENCODED, MAX_PIECES = 350_000, 50_000
 #: Tokens that are decoded together.
 CHUNK = 8192
 #: Tokens after which a batch of encoded texts is passed on.
@@ -52,7 +55,9 @@ class WordCache(dict):
         self.compute, self.size = compute, size
 
     def __missing__(self, word: str):
-        value = self.compute(word)
+        return self.keep(word, self.compute(word))
+
+    def keep(self, word: str, value):
         if len(word) <= 64:
             if len(self) >= self.size:
                 self.clear()
@@ -60,6 +65,25 @@ class WordCache(dict):
         return value
 
 
+class EncodedWords(WordCache):
+    """The ids of words that follow a blank, as bytes. ``cut`` gives the pieces of a text, ``encode`` the ids of one."""
+
+    def __init__(self, cut, encode):
+        super().__init__(encode, MAX_ENCODED)
+        self.cut, self.pieces = cut, WordCache(encode, MAX_PIECES)
+
+    def __missing__(self, word: str) -> bytes:
+        pieces = self.cut(" " + word)
+        if len(pieces) == 1 and len(pieces[0]) > len(word):
+            return self.keep(word, self.compute(pieces[0]))
+        ids = b"".join([self[p[1:]] if p[0] == " " != p else self.pieces[p] for p in pieces])
+        return ids if "\n" in word else self.keep(word, ids)  # words joined by a line break seldom come again
+
+    def encode_start(self, part: str) -> bytes:
+        """The ids of a part without a blank before it."""
+        return b"".join(map(self.pieces.__getitem__, self.cut(part)))
+
+
 class Codec:
     """Encodes texts to ids and decodes ids by the ranks in ``rank_file`` (its content).
 
@@ -67,26 +91,24 @@ class Codec:
     runs many tasks, and a cycle would keep their caches until the next full garbage collection."""
 
     def __init__(self, rank_file: bytes, pattern: str = PATTERN):
-        machine, pieces = Transducer(read_ranks(rank_file)), regex.compile(pattern)
+        machine = Transducer(read_ranks(rank_file))
 
-        def encode(part: str) -> bytes:
-            ids = array("I")
-            for piece in pieces.findall(part):
-                ids.extend(machine.encode(piece.encode("utf-8", "replace")))
-            return ids.tobytes()
+        def encode(piece: str) -> bytes:
+            return array("I", machine.encode(piece.encode("utf-8", "replace"))).tobytes()
 
-        self.machine, self._encode = machine, encode
-        self.after_blank = WordCache(lambda word: encode(" " + word))
+        self.machine = machine
+        self.tokens = [machine.tokens.get(rank, b"") for rank in range(max(machine.tokens) + 1)]
+        self.after_blank = EncodedWords(regex.compile(pattern).findall, encode)
 
     def encode(self, text: str) -> array:
         """The ids of a whole text."""
         first, *rest = split_at_gaps(text)
         ids = array("I")
-        ids.frombytes(self._encode(first) + b"".join(map(self.after_blank.__getitem__, rest)))
+        ids.frombytes(self.after_blank.encode_start(first) + b"".join(map(self.after_blank.__getitem__, rest)))
         return ids
 
     def decode_bytes(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.machine.tokens.__getitem__, ids))
+        return b"".join(map(self.tokens.__getitem__, ids))
 
     def decode(self, ids: array) -> Iterator[str]:
         """The text of ``ids``, piece by piece; a character waits for its last byte."""
