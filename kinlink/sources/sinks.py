@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MAX_RECORDS_PER_FILE = 5_000_000
+# Names and addresses take much less room than with Parquet's default.
+COMPRESSION = "zstd"
 # Match details: most files per date, and the rows from which another file is begun.
 MAX_DETAIL_FILES = 100
 DETAIL_ROWS_PER_FILE = 200_000
@@ -97,8 +99,9 @@ def whole_files(spark: SparkSession) -> Iterator[None]:
 
 def _writer(df: DataFrame, as_is: bool):
     if as_is:
-        return df.write.mode("overwrite")
-    return df.hint("rebalance").write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        return df.write.mode("overwrite").option("compression", COMPRESSION)
+    capped = df.hint("rebalance").write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    return capped.option("compression", COMPRESSION)
 
 
 def replace_table(df: DataFrame, path: str, as_is: bool = False) -> None:

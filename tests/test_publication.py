@@ -86,3 +86,17 @@ def test_published_files_are_copies_of_the_staged_ones(spark, scratch, monkeypat
     for staged, published in ((targets.staged_customers, targets.customer_master), (targets.staged_details, targets.match_details)):
         found = _files(spark.read.parquet(staged))
         assert len(found) > 1 and _files(spark.read.parquet(published)) == found
+
+
+def test_written_tables_are_compressed_with_zstd(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    from kinlink.sources import sinks
+
+    rows = spark.range(10).selectExpr("id", "'2024-01-03' record_date")
+    sinks.replace_table(rows, f"{tmp_path}/plain")
+    sinks.replace_table(rows, f"{tmp_path}/as_is", as_is=True)
+    sinks.replace_partitions(rows, f"{tmp_path}/dated", ["record_date"], as_is=True)
+    files = list(tmp_path.rglob("*.parquet"))
+    assert len({f.relative_to(tmp_path).parts[0] for f in files}) == 3
+    assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
